@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans import analytics as A
 from starmart.plans import load as L
 from starmart.plans import model as M
+from starmart.plans import quality as Q
 from starmart.plans import reports as R
 from starmart.sources.raw import Sources
 
@@ -161,3 +163,208 @@ def warehouse_integrity_report(spark: SparkSession, source_dir: str) -> DataFram
     wh = L.Warehouse(spark, L.new_folder(spark, "warehouse"))
     wh.load(_src(spark, source_dir))
     return R.integrity_report(wh.tables())
+
+
+# -- source quality -------------------------------------------------------------------
+
+def ingest_raw_sources(spark: SparkSession, source_dir: str, stage_dir: str | None = None) -> DataFrame:
+    """Read the six sources with declared schemas, stage typed copies with
+    row positions, and report rows, NULL keys and distinct keys per source."""
+    return Q.ingest_raw_sources(_src(spark, source_dir), stage_dir or L.new_folder(spark, "ingest"))
+
+
+def scan_review_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every review document with a numeric score and its arrival second."""
+    return Q.scan_review_documents(_src(spark, source_dir).raw("order_reviews"))
+
+
+def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs, missing tokens and blank values per source column."""
+    return Q.missing_value_profile(_src(spark, source_dir))
+
+
+def source_key_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Natural keys of the sources that are NULL or repeated."""
+    return Q.source_key_duplicates(_src(spark, source_dir))
+
+
+def orphan_child_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child values that point at no parent row."""
+    return Q.orphan_child_rows(_src(spark, source_dir))
+
+
+def quarantine_invalid_rows(spark: SparkSession, source_dir: str,
+                            quarantine_dir: str | None = None) -> DataFrame:
+    """Write every invalid source value with its reason to a quarantine
+    table and return it."""
+    quarantined, _clean = Q.quarantine_invalid_rows(
+        _src(spark, source_dir), quarantine_dir or L.new_folder(spark, "quarantine"))
+    return quarantined
+
+
+def canonical_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct id value of the sources with its canonical UUID form."""
+    return Q.canonical_ids(_src(spark, source_dir))
+
+
+def column_bound_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Warehouse-bound values that would not fit their declared bounds."""
+    return Q.column_bound_violations(_src(spark, source_dir))
+
+
+def distinct_payments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First payment row per (order, sequence, type)."""
+    return Q.distinct_payments(_src(spark, source_dir)["order_payments"])
+
+
+def status_change_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose header was sent again with another status."""
+    return Q.status_change_audit(_src(spark, source_dir)["order_headers"])
+
+
+def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders without item lines, with payment and review flags."""
+    return Q.orders_without_lines(_src(spark, source_dir))
+
+
+# -- order analytics ------------------------------------------------------------------
+
+
+def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten products with the highest line revenue."""
+    return A.top_products_by_revenue(_src(spark, source_dir))
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, lines, revenue, freight and mean score per seller."""
+    return A.seller_scorecard(_src(spark, source_dir))
+
+
+def unsold_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Catalogue products never on an order line."""
+    return A.unsold_products(_src(spark, source_dir))
+
+
+def category_translation_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Untranslated catalogue categories and unused translations."""
+    return A.category_translation_gaps(_src(spark, source_dir))
+
+
+def freight_ratio_by_state_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Freight relative to price by state and category."""
+    return A.freight_ratio_by_state_category(_src(spark, source_dir))
+
+
+def product_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, orders and revenue per product per purchase day."""
+    return A.product_daily_sales(_src(spark, source_dir))
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders per item count with mean distinct products."""
+    return A.basket_size_distribution(_src(spark, source_dir))
+
+
+def order_value_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders far above their category's usual value (median + 10 MAD)."""
+    return A.order_value_anomalies(_src(spark, source_dir))
+
+
+def repeat_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People with more than one order."""
+    return A.repeat_buyers(_src(spark, source_dir))
+
+
+def rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per buyer."""
+    return A.rfm_segments(_src(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly buyer cohorts and their retention."""
+    return A.cohort_retention(_src(spark, source_dir))
+
+
+def buyers_with_several_states(spark: SparkSession, source_dir: str) -> DataFrame:
+    """People whose orders came from more than one state."""
+    return A.buyers_with_several_states(_src(spark, source_dir))
+
+
+def stratified_order_sample(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:
+    """A seeded 1% sample of orders drawn within each state."""
+    return A.stratified_order_sample(_src(spark, source_dir), 0.01, seed)
+
+
+def delivery_performance_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders, delivery days and late share per state."""
+    return A.delivery_performance_by_state(_src(spark, source_dir))
+
+
+def delivery_delay_vs_score(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Review score by days of delivery delay."""
+    return A.delivery_delay_vs_score(_src(spark, source_dir))
+
+
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders, late share and delivery days per seller."""
+    return A.seller_delivery_performance(_src(spark, source_dir))
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate delivery-day quantiles per state."""
+    return A.approx_delivery_days_quantiles(_src(spark, source_dir))
+
+
+def approval_lag_by_payment_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from purchase to approval per payment combination."""
+    return A.approval_lag_by_payment_type(_src(spark, source_dir))
+
+
+def review_score_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score shares within each product category."""
+    return A.review_score_distribution(_src(spark, source_dir))
+
+
+def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hours from review creation to answer per score."""
+    return A.review_response_time(_src(spark, source_dir))
+
+
+def review_word_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Word frequencies of review comments by sentiment group."""
+    return A.review_word_counts(_src(spark, source_dir))
+
+
+def repeated_review_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Comment texts repeated across orders."""
+    return A.repeated_review_texts(_src(spark, source_dir))
+
+
+def installment_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Payments and amounts by type and installments."""
+    return A.installment_mix(_src(spark, source_dir))
+
+
+def voucher_usage_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Voucher use per purchase month."""
+    return A.voucher_usage_by_month(_src(spark, source_dir))
+
+
+def order_totals_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, payments and derived value per order."""
+    return A.order_totals_reconciliation(_src(spark, source_dir))
+
+
+def cumulative_revenue_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily revenue with the year-to-date total."""
+    return A.cumulative_revenue_by_day(_src(spark, source_dir))
+
+
+def approx_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct buyers per month."""
+    return A.approx_buyers_by_month(_src(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least 1% of order lines."""
+    return A.approx_top_products(_src(spark, source_dir))

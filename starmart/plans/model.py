@@ -97,7 +97,9 @@ def enriched_orders(src: Sources, strict: bool = True) -> DataFrame:
     customers = first_customers(src["shop_customers"].select(
         "customer_id", "customer_city", "customer_state", ORD)).drop(ORD)
 
-    parse = C.parse_timestamp_strict if strict else C.parse_timestamp
+    def parse(c):
+        return C.parse_timestamp_strict(c, "purchase time") if strict else C.parse_timestamp(c)
+
     orders = (headers.drop(ORD)
               .join(lines, "order_id", "left")
               .join(pays, "order_id", "left")
@@ -105,7 +107,7 @@ def enriched_orders(src: Sources, strict: bool = True) -> DataFrame:
               .join(customers, "customer_id", "left"))
     return orders.select(
         "order_id", "customer_id", "order_status",
-        parse(F.col("order_purchase_timestamp"), "purchase time").alias("order_datetime"),
+        parse(F.col("order_purchase_timestamp")).alias("order_datetime"),
         "number_of_items", "product_id", "product_price", "freight_value",
         C.order_value("number_of_items", "product_price", "freight_value").alias("payment_value"),
         C.payment_method("payment_label").alias("payment_method"),

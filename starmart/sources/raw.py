@@ -43,10 +43,12 @@ def _ord_column(fmt: str) -> Column:
                     F.monotonically_increasing_id().alias("idx"))
 
 
-def bind_schema(df: DataFrame, schema: T.StructType, name: str = "source") -> DataFrame:
+def bind_schema(df: DataFrame, schema: T.StructType, name: str = "source",
+                tokens: bool = True) -> DataFrame:
     """Select the declared columns by name, cast them to their declared types
-    and turn missing tokens into NULL in text columns.  Extra columns are
-    dropped; a missing declared column raises ``ValueError``."""
+    and (with ``tokens``) turn missing tokens into NULL in text columns.
+    Extra columns are dropped; a missing declared column raises
+    ``ValueError``."""
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
@@ -55,7 +57,9 @@ def bind_schema(df: DataFrame, schema: T.StructType, name: str = "source") -> Da
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            c = null_tokens(c.cast("string"))
+            c = c.cast("string")
+            if tokens:
+                c = null_tokens(c)
         elif df.schema[f.name].dataType != f.dataType:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
@@ -64,7 +68,7 @@ def bind_schema(df: DataFrame, schema: T.StructType, name: str = "source") -> Da
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
-               name: str = "source", multi_line: bool = False) -> DataFrame:
+               name: str = "source", multi_line: bool = False, tokens: bool = True) -> DataFrame:
     """Read one source file or folder with its declared schema and ``_ord``.
 
     CSV is read as text with a header and bound by header name, so a file
@@ -86,13 +90,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         raw = (spark.read.schema(json_schema).option("multiLine", multi_line)
                .option("primitivesAsString", True).json(path))
     raw = raw.withColumn(ORD, _ord_column(fmt))
-    return bind_schema(raw, schema, name)
+    return bind_schema(raw, schema, name, tokens)
 
 
-def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_source(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet",
+                tokens: bool = True) -> DataFrame:
     """Read a named source (``order_headers``, ``order_lines``, ...) from a
-    folder of sources."""
-    return read_table(spark, source_path(source_dir, name, fmt), SOURCES[name], fmt, name)
+    folder of sources; ``tokens=False`` keeps missing tokens as text."""
+    return read_table(spark, source_path(source_dir, name, fmt), SOURCES[name], fmt, name,
+                      tokens=tokens)
 
 
 def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
@@ -134,6 +140,9 @@ class Sources:
             self._frames[name] = read_source(self.spark, self.source_dir, name, self.fmt)
         return self._frames[name]
 
+    def raw(self, name: str) -> DataFrame:
+        """The source as stored, missing tokens kept as text."""
+        return read_source(self.spark, self.source_dir, name, self.fmt, tokens=False)
+
     def replace(self, **frames: DataFrame) -> "Sources":
-        s = Sources(self.spark, self.source_dir, self.fmt, {**self._frames, **frames})
-        return s
+        return Sources(self.spark, self.source_dir, self.fmt, {**self._frames, **frames})
