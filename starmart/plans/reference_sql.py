@@ -201,6 +201,243 @@ SELECT customer_state, CAST(rank AS INTEGER) AS rank, product_category, order_co
   FROM fp WHERE order_product_id IS NOT NULL GROUP BY customer_state, product_category)
 WHERE rank <= 3"""
 
+
+# Lines of existing orders, first row per (order_id, order_item_id).
+_LINES = """,
+lk AS (SELECT * FROM l WHERE order_id IN (SELECT order_id FROM h)
+       QUALIFY row_number() OVER (PARTITION BY order_id, order_item_id ORDER BY pos) = 1),
+cat AS (SELECT product_id, coalesce(product_category_name, 'Not informed') AS product_category FROM prf),
+person AS (SELECT customer_id, customer_unique_id FROM cf),
+hd AS (SELECT order_id, customer_id,
+              """ + _parse_ts('order_purchase_timestamp') + """ AS purchase_time,
+              """ + _parse_ts('order_approved_at') + """ AS approved_at,
+              """ + _parse_ts('order_delivered_customer_date') + """ AS delivered_at,
+              """ + _parse_ts('order_estimated_delivery_date') + """ AS estimated_at FROM hf),
+dpay AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY order_id, payment_sequential, payment_type
+                                                   ORDER BY pos) = 1),
+dlv AS (SELECT e.*, hd.delivered_at, hd.estimated_at,
+               (epoch_us(hd.delivered_at) - epoch_us(e.order_datetime)) / 86400000000.0 AS delivery_days,
+               CAST(hd.delivered_at AS DATE) > CAST(hd.estimated_at AS DATE) AS late
+        FROM e JOIN hd USING (order_id)
+        WHERE e.order_status = 'delivered' AND hd.delivered_at IS NOT NULL AND hd.estimated_at IS NOT NULL)
+"""
+
+DISTINCT_PAYMENTS = ENRICHED_CTE + _LINES + """
+SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value FROM dpay"""
+
+STATUS_CHANGE_AUDIT = ENRICHED_CTE + _LINES + """
+SELECT order_id, arg_min(order_status, pos) AS first_status, arg_max(order_status, pos) AS last_status,
+       count(*) AS header_rows,
+       count(DISTINCT order_status) + max(CASE WHEN order_status IS NULL THEN 1 ELSE 0 END) AS distinct_statuses
+FROM h GROUP BY order_id
+HAVING count(DISTINCT order_status) + max(CASE WHEN order_status IS NULL THEN 1 ELSE 0 END) >= 2"""
+
+ORDERS_WITHOUT_LINES = ENRICHED_CTE + _LINES + """
+SELECT hf.order_id, hf.order_status, hf.order_purchase_timestamp,
+       hf.order_id IN (SELECT order_id FROM p WHERE order_id IS NOT NULL) AS has_payment,
+       hf.order_id IN (SELECT order_id FROM r WHERE order_id IS NOT NULL) AS has_review
+FROM hf WHERE hf.order_id NOT IN (SELECT order_id FROM l WHERE order_id IS NOT NULL)"""
+
+TOP_PRODUCTS_BY_REVENUE = ENRICHED_CTE + _LINES + """,
+pp AS (SELECT product_id, count(*) AS units, CAST(sum(price) AS DECIMAL(20,2)) AS revenue FROM lk GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product_id) AS INTEGER) AS rank, pp.product_id,
+       cat.product_category, units, revenue
+FROM pp LEFT JOIN cat USING (product_id)
+ORDER BY revenue DESC, product_id LIMIT 10"""
+
+SELLER_SCORECARD = ENRICHED_CTE + _LINES + """
+SELECT lk.seller_id, count(DISTINCT lk.order_id) AS orders, count(*) AS lines,
+       CAST(sum(price) AS DECIMAL(20,2)) AS revenue, CAST(sum(freight_value) AS DECIMAL(20,2)) AS freight,
+       (SELECT avg(CASE WHEN e.score <> -1 THEN e.score END) FROM e
+        WHERE e.order_id IN (SELECT order_id FROM lk l2 WHERE l2.seller_id = lk.seller_id)) AS avg_score
+FROM lk GROUP BY lk.seller_id"""
+
+UNSOLD_PRODUCTS = ENRICHED_CTE + _LINES + """
+SELECT product_id, product_category AS category FROM cat
+WHERE product_id NOT IN (SELECT product_id FROM l WHERE product_id IS NOT NULL)"""
+
+CATEGORY_TRANSLATION_GAPS = ENRICHED_CTE + _LINES + """,
+cc AS (SELECT product_category_name AS category, count(*) AS products FROM prf
+       WHERE product_category_name IS NOT NULL GROUP BY 1)
+SELECT category, 'untranslated' AS gap, products FROM cc
+WHERE category NOT IN (SELECT product_category_name FROM category_names)
+UNION ALL
+SELECT product_category_name, 'unused', 0 FROM category_names
+WHERE product_category_name NOT IN (SELECT category FROM cc)"""
+
+FREIGHT_RATIO_BY_STATE_CATEGORY = ENRICHED_CTE + _LINES + """
+SELECT e.customer_state, cat.product_category AS category, count(*) AS lines,
+       CAST(sum(lk.freight_value) AS DECIMAL(20,2)) AS freight, CAST(sum(lk.price) AS DECIMAL(20,2)) AS price,
+       CASE WHEN sum(lk.price) <> 0 THEN CAST(sum(lk.freight_value) AS DOUBLE) / CAST(sum(lk.price) AS DOUBLE) END
+         AS freight_ratio
+FROM lk LEFT JOIN e USING (order_id) LEFT JOIN cat ON cat.product_id = lk.product_id
+GROUP BY 1, 2"""
+
+PRODUCT_DAILY_SALES = ENRICHED_CTE + _LINES + """
+SELECT lk.product_id, CAST(hd.purchase_time AS DATE) AS purchase_date, count(*) AS units,
+       count(DISTINCT lk.order_id) AS orders, CAST(sum(price) AS DECIMAL(20,2)) AS revenue
+FROM lk JOIN hd USING (order_id) WHERE hd.purchase_time IS NOT NULL GROUP BY 1, 2"""
+
+BASKET_SIZE_DISTRIBUTION = ENRICHED_CTE + _LINES + """,
+dpr AS (SELECT order_id, count(DISTINCT product_id) AS n FROM lk GROUP BY 1)
+SELECT number_of_items, count(*) AS orders, avg(coalesce(dpr.n, 0)) AS avg_distinct_products
+FROM e LEFT JOIN dpr USING (order_id) GROUP BY 1"""
+
+ORDER_VALUE_ANOMALIES = ENRICHED_CTE + _LINES + """,
+ov AS (SELECT e.order_id, cat.product_category, e.payment_value FROM e LEFT JOIN cat USING (product_id)
+       WHERE e.payment_value IS NOT NULL),
+md AS (SELECT product_category, median(CAST(payment_value AS DOUBLE)) AS median FROM ov GROUP BY 1),
+dv AS (SELECT ov.*, md.median, abs(CAST(payment_value AS DOUBLE) - md.median) AS dev
+       FROM ov JOIN md ON md.product_category IS NOT DISTINCT FROM ov.product_category),
+mad AS (SELECT product_category, median(dev) AS mad FROM dv GROUP BY 1)
+SELECT dv.order_id, dv.product_category, dv.payment_value, dv.median, mad.mad,
+       (CAST(dv.payment_value AS DOUBLE) - dv.median) / mad.mad AS score
+FROM dv JOIN mad ON mad.product_category IS NOT DISTINCT FROM dv.product_category
+WHERE mad.mad > 0 AND CAST(dv.payment_value AS DOUBLE) > dv.median + 10 * mad.mad"""
+
+REPEAT_BUYERS = ENRICHED_CTE + _LINES + """
+SELECT customer_unique_id, count(*) AS order_count, min(order_datetime) AS first_purchase,
+       max(order_datetime) AS last_purchase, CAST(sum(payment_value) AS DECIMAL(20,2)) AS total_value
+FROM e JOIN person USING (customer_id) GROUP BY 1 HAVING count(*) >= 2"""
+
+RFM_SEGMENTS = ENRICHED_CTE + _LINES + """,
+t AS (SELECT customer_unique_id,
+             CAST(date_diff('day', max(CAST(order_datetime AS DATE)), DATE '2018-10-01') AS INTEGER) AS recency_days,
+             count(*) AS frequency, CAST(coalesce(sum(payment_value), 0) AS DECIMAL(20,2)) AS monetary
+      FROM e JOIN person USING (customer_id) WHERE order_datetime IS NOT NULL GROUP BY 1)
+SELECT customer_unique_id, recency_days, frequency, monetary,
+  CAST(1 + floor(5 * (row_number() OVER (ORDER BY recency_days DESC, customer_unique_id) - 1) / count(*) OVER ()) AS INTEGER) AS r_score,
+  CAST(1 + floor(5 * (row_number() OVER (ORDER BY frequency, customer_unique_id) - 1) / count(*) OVER ()) AS INTEGER) AS f_score,
+  CAST(1 + floor(5 * (row_number() OVER (ORDER BY monetary, customer_unique_id) - 1) / count(*) OVER ()) AS INTEGER) AS m_score
+FROM t"""
+
+COHORT_RETENTION = ENRICHED_CTE + _LINES + """,
+act AS (SELECT DISTINCT person.customer_unique_id, CAST(date_trunc('month', hd.purchase_time) AS DATE) AS month
+        FROM hd JOIN person USING (customer_id) WHERE hd.purchase_time IS NOT NULL),
+coh AS (SELECT customer_unique_id, min(month) AS cohort_month FROM act GROUP BY 1),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM coh GROUP BY 1)
+SELECT coh.cohort_month,
+       CAST(date_diff('month', coh.cohort_month, act.month) AS INTEGER) AS months_since,
+       count(*) AS active_buyers, sz.cohort_size, count(*) / sz.cohort_size AS retention
+FROM act JOIN coh USING (customer_unique_id) JOIN sz USING (cohort_month)
+GROUP BY 1, 2, sz.cohort_size"""
+
+BUYERS_WITH_SEVERAL_STATES = ENRICHED_CTE + _LINES + """
+SELECT cf.customer_unique_id, count(DISTINCT hf.order_id) AS orders,
+       list_sort(list(DISTINCT cf.customer_state) FILTER (WHERE cf.customer_state IS NOT NULL)) AS states,
+       count(DISTINCT cf.customer_state) AS distinct_states
+FROM hf JOIN cf USING (customer_id) GROUP BY 1 HAVING count(DISTINCT cf.customer_state) >= 2"""
+
+DELIVERY_PERFORMANCE_BY_STATE = ENRICHED_CTE + _LINES + """
+SELECT customer_state, count(*) AS delivered_orders, avg(delivery_days) AS avg_delivery_days,
+       count(*) FILTER (WHERE late) AS late_orders, count(*) FILTER (WHERE late) / count(*) AS late_share
+FROM dlv GROUP BY 1"""
+
+DELIVERY_DELAY_VS_SCORE = ENRICHED_CTE + _LINES + """
+SELECT CAST(least(greatest(date_diff('day', CAST(estimated_at AS DATE), CAST(delivered_at AS DATE)), -30), 30)
+            AS INTEGER) AS delay_days,
+       count(*) AS orders, avg(score) AS avg_score, avg(CASE WHEN score <= 2 THEN 1.0 ELSE 0.0 END) AS low_share
+FROM dlv WHERE score <> -1 GROUP BY 1"""
+
+SELLER_DELIVERY_PERFORMANCE = ENRICHED_CTE + _LINES + """,
+so AS (SELECT DISTINCT seller_id, order_id FROM lk)
+SELECT seller_id, count(*) AS delivered_orders, count(*) FILTER (WHERE late) AS late_orders,
+       count(*) FILTER (WHERE late) / count(*) AS late_share, avg(delivery_days) AS avg_delivery_days
+FROM so JOIN dlv USING (order_id) GROUP BY 1"""
+
+APPROVAL_LAG_BY_PAYMENT_TYPE = ENRICHED_CTE + _LINES + """,
+lag AS (SELECT e.payment_method,
+               (epoch_us(hd.approved_at) - epoch_us(hd.purchase_time)) / 3600000000.0 AS h
+        FROM e JOIN hd USING (order_id) WHERE hd.purchase_time IS NOT NULL AND hd.approved_at IS NOT NULL)
+SELECT payment_method, count(*) AS orders, avg(h) AS avg_hours, median(h) AS median_hours, max(h) AS max_hours
+FROM lag GROUP BY 1"""
+
+REVIEW_SCORE_DISTRIBUTION = ENRICHED_CTE + _LINES + """,
+sc AS (SELECT cat.product_category, e.score FROM e LEFT JOIN cat USING (product_id) WHERE e.score BETWEEN 1 AND 5)
+SELECT product_category, score, count(*) AS orders,
+       count(*) / sum(count(*)) OVER (PARTITION BY product_category) AS share
+FROM sc GROUP BY 1, 2"""
+
+REVIEW_RESPONSE_TIME = """
+WITH r AS (SELECT review_id, order_id, review_score, review_creation_date, review_answer_timestamp,
+                  row_number() OVER () AS pos FROM order_reviews),
+rf AS (SELECT * FROM r QUALIFY row_number() OVER (PARTITION BY review_id, order_id ORDER BY pos) = 1),
+x AS (SELECT CAST(trunc(try_cast(CASE WHEN review_score IN """ + _TOKENS + """ THEN NULL ELSE review_score END
+                             AS DECIMAL(38,10))) AS INTEGER) AS score,
+             (epoch_us(review_answer_timestamp) - epoch_us(review_creation_date)) / 3600000000.0 AS h
+      FROM rf WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL)
+SELECT score, count(*) AS reviews, avg(h) AS avg_hours, median(h) AS median_hours, max(h) AS max_hours
+FROM x GROUP BY 1"""
+
+REVIEW_WORD_COUNTS = """
+WITH x AS (SELECT _id, CAST(trunc(try_cast(CASE WHEN review_score IN """ + _TOKENS + """ THEN NULL
+                                               ELSE review_score END AS DECIMAL(38,10))) AS INTEGER) AS score,
+                  CASE WHEN review_comment_message IN """ + _TOKENS + """ THEN NULL ELSE review_comment_message END AS m
+           FROM order_reviews),
+w AS (SELECT _id, CASE WHEN score <= 2 THEN 'negative' WHEN score = 3 THEN 'neutral' ELSE 'positive' END AS sentiment,
+             unnest(regexp_split_to_array(lower(nfc_normalize(m)), '[^\\p{L}\\p{N}]+')) AS word
+      FROM x WHERE m IS NOT NULL AND score BETWEEN 1 AND 5)
+SELECT sentiment, word, count(*) AS occurrences, count(DISTINCT _id) AS documents
+FROM w WHERE word <> '' GROUP BY 1, 2"""
+
+REPEATED_REVIEW_TEXTS = """
+WITH x AS (SELECT CASE WHEN order_id IN """ + _TOKENS + """ THEN NULL ELSE order_id END AS order_id,
+                  lower(regexp_replace(regexp_replace(
+                      CASE WHEN review_comment_message IN """ + _TOKENS + """ THEN NULL ELSE review_comment_message END,
+                      '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')) AS t
+           FROM order_reviews)
+SELECT t AS normalized_text, count(DISTINCT order_id) AS orders, count(*) AS documents
+FROM x WHERE t IS NOT NULL AND t <> '' GROUP BY 1 HAVING count(DISTINCT order_id) >= 2"""
+
+INSTALLMENT_MIX = ENRICHED_CTE + _LINES + """
+SELECT payment_type, payment_installments, count(*) AS payments,
+       CAST(sum(payment_value) AS DECIMAL(20,2)) AS total_value FROM dpay GROUP BY 1, 2"""
+
+VOUCHER_USAGE_BY_MONTH = ENRICHED_CTE + _LINES + """,
+v AS (SELECT order_id, sum(payment_value) AS vv FROM dpay WHERE payment_type = 'voucher' GROUP BY 1)
+SELECT CAST(date_trunc('month', hd.purchase_time) AS DATE) AS month_start, count(*) AS orders,
+       count(v.vv) AS voucher_orders, CAST(coalesce(sum(v.vv), 0) AS DECIMAL(20,2)) AS voucher_value,
+       count(v.vv) / count(*) AS voucher_share
+FROM hd LEFT JOIN v USING (order_id) WHERE hd.purchase_time IS NOT NULL GROUP BY 1"""
+
+ORDER_TOTALS_RECONCILIATION = ENRICHED_CTE + _LINES + """,
+it AS (SELECT order_id, sum(price + coalesce(freight_value, 0)) AS items_total FROM lk GROUP BY 1),
+pt AS (SELECT order_id, sum(payment_value) AS paid_total FROM dpay GROUP BY 1)
+SELECT e.order_id, CAST(it.items_total AS DECIMAL(20,2)) AS items_total,
+       CAST(pt.paid_total AS DECIMAL(20,2)) AS paid_total, e.payment_value AS warehouse_value,
+       CAST(pt.paid_total - it.items_total AS DECIMAL(20,2)) AS paid_minus_items
+FROM e LEFT JOIN it USING (order_id) LEFT JOIN pt USING (order_id)"""
+
+CUMULATIVE_REVENUE_BY_DAY = ENRICHED_CTE + _LINES + """,
+d AS (SELECT CAST(order_datetime AS DATE) AS purchase_date, count(*) AS orders,
+             CAST(coalesce(sum(payment_value), 0) AS DECIMAL(20,2)) AS revenue
+      FROM e WHERE order_datetime IS NOT NULL GROUP BY 1)
+SELECT purchase_date, orders, revenue,
+       CAST(sum(revenue) OVER (PARTITION BY year(purchase_date) ORDER BY purchase_date) AS DECIMAL(20,2))
+         AS year_to_date
+FROM d"""
+
+ORPHAN_CHILD_ROWS = ENRICHED_CTE + _LINES + """
+SELECT 'order_lines' AS child_table, 'order_id' AS child_column, order_id AS value, count(*) AS rows FROM l
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM h WHERE order_id IS NOT NULL) GROUP BY 3
+UNION ALL
+SELECT 'order_payments', 'order_id', order_id, count(*) FROM p
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM h WHERE order_id IS NOT NULL) GROUP BY 3
+UNION ALL
+SELECT 'order_reviews', 'order_id', order_id, count(*) FROM r
+WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM h WHERE order_id IS NOT NULL) GROUP BY 3
+UNION ALL
+SELECT 'order_lines', 'product_id', product_id, count(*) FROM l
+WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM pr WHERE product_id IS NOT NULL) GROUP BY 3
+UNION ALL
+SELECT 'order_headers', 'customer_id', customer_id, count(*) FROM h
+WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM c WHERE customer_id IS NOT NULL)
+GROUP BY 3"""
+
+APPROX_TOP_PRODUCTS = """
+SELECT product_id, CAST(count(*) AS DOUBLE) AS lines_estimate FROM order_lines GROUP BY 1
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_lines)"""
+
 ALL = {
     "enriched_orders": ENRICHED_ORDERS,
     "dim_order_status": DIM_ORDER_STATUS,
@@ -220,4 +457,33 @@ ALL = {
     "monthly_revenue_growth": MONTHLY_REVENUE_GROWTH,
     "orders_by_weekday_hour": ORDERS_BY_WEEKDAY_HOUR,
     "top_categories_per_state": TOP_CATEGORIES_PER_STATE,
+    "distinct_payments": DISTINCT_PAYMENTS,
+    "status_change_audit": STATUS_CHANGE_AUDIT,
+    "orders_without_lines": ORDERS_WITHOUT_LINES,
+    "top_products_by_revenue": TOP_PRODUCTS_BY_REVENUE,
+    "seller_scorecard": SELLER_SCORECARD,
+    "unsold_products": UNSOLD_PRODUCTS,
+    "category_translation_gaps": CATEGORY_TRANSLATION_GAPS,
+    "freight_ratio_by_state_category": FREIGHT_RATIO_BY_STATE_CATEGORY,
+    "product_daily_sales": PRODUCT_DAILY_SALES,
+    "basket_size_distribution": BASKET_SIZE_DISTRIBUTION,
+    "order_value_anomalies": ORDER_VALUE_ANOMALIES,
+    "repeat_buyers": REPEAT_BUYERS,
+    "rfm_segments": RFM_SEGMENTS,
+    "cohort_retention": COHORT_RETENTION,
+    "buyers_with_several_states": BUYERS_WITH_SEVERAL_STATES,
+    "delivery_performance_by_state": DELIVERY_PERFORMANCE_BY_STATE,
+    "delivery_delay_vs_score": DELIVERY_DELAY_VS_SCORE,
+    "seller_delivery_performance": SELLER_DELIVERY_PERFORMANCE,
+    "approval_lag_by_payment_type": APPROVAL_LAG_BY_PAYMENT_TYPE,
+    "review_score_distribution": REVIEW_SCORE_DISTRIBUTION,
+    "review_response_time": REVIEW_RESPONSE_TIME,
+    "review_word_counts": REVIEW_WORD_COUNTS,
+    "repeated_review_texts": REPEATED_REVIEW_TEXTS,
+    "installment_mix": INSTALLMENT_MIX,
+    "voucher_usage_by_month": VOUCHER_USAGE_BY_MONTH,
+    "order_totals_reconciliation": ORDER_TOTALS_RECONCILIATION,
+    "cumulative_revenue_by_day": CUMULATIVE_REVENUE_BY_DAY,
+    "orphan_child_rows": ORPHAN_CHILD_ROWS,
+    "approx_top_products": APPROX_TOP_PRODUCTS,
 }
