@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import analytics as A
+from starmart.plans import audit as U
 from starmart.plans import load as L
 from starmart.plans import model as M
 from starmart.plans import quality as Q
@@ -368,3 +369,13 @@ def approx_buyers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Products on at least 1% of order lines."""
     return A.approx_top_products(_src(spark, source_dir))
+
+
+# -- publishing ---------------------------------------------------------------------
+
+def export_fact_by_month(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+    """Publish the resolved fact partitioned by purchase year and month and
+    report rows and revenue per partition, read back from the folder."""
+    target = folder or L.new_folder(spark, "fact-by-month")
+    U.export_fact_by_month(L.resolve_fact(_warehouse(spark, source_dir)), target)
+    return U.exported_months(spark, target)

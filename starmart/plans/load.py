@@ -39,10 +39,6 @@ class LoadError(RuntimeError):
     """A table's new rows failed a check; nothing of that table was written."""
 
 
-class LoadStopped(RuntimeError):
-    """Raised when a load is asked to stop after a given table."""
-
-
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for durable intermediate data, taken from
     ``spark.checkpoint.dir``."""
@@ -168,19 +164,22 @@ class Warehouse:
         return model.fact_rows(enriched, self.table("dim_order_status"), self.table("dim_time"),
                                self.table("dim_payment_method"))
 
-    def load(self, src: Sources, stop_after: Sequence[str] = ()) -> DataFrame:
-        """Load the sources; return one row per table with rows inserted.
-
-        ``stop_after`` names tables after whose append the run stops with
-        ``LoadStopped`` (used to exercise resuming)."""
+    def load(self, src: Sources, tables: Sequence[str] = TABLE_ORDER) -> DataFrame:
+        """Load the sources into the named tables (all six by default, always
+        in dimension-first order); return one row per table loaded with the
+        rows it inserted.  A table's rows are checked before any is appended;
+        a failed check raises ``LoadError`` and leaves earlier tables
+        loaded."""
+        unknown = set(tables) - set(TABLE_ORDER)
+        if unknown:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
         self.create_tables()
         run_stage = f"{self.root}/_stage/run-{uuid.uuid4().hex[:12]}"
         counts: list[tuple[str, int]] = []
         try:
             enriched = self._stage(model.enriched_orders(src, strict=True), run_stage,
                                    "enriched_orders")
-            stopped = set()
-            for table in TABLE_ORDER:
+            for table in (t for t in TABLE_ORDER if t in tables):
                 candidates = self._candidates(table, enriched, src)
                 new = anti_join_new_rows(candidates, self.table(table), NATURAL_KEY[table])
                 staged = self._stage(new, run_stage, table)
@@ -189,10 +188,6 @@ class Warehouse:
                 if n:
                     model.narrow_to_schema(staged, table).write.mode("append").parquet(self.path(table))
                 counts.append((table, n))
-                if table in stop_after:
-                    stopped.add(table)
-                    if stopped >= set(stop_after):
-                        raise LoadStopped(f"stopped after {table}")
         finally:
             delete_path(self.spark, run_stage)
         return self.spark.createDataFrame(counts, "table_name string, rows_inserted bigint")

@@ -226,7 +226,8 @@ DISTINCT_PAYMENTS = ENRICHED_CTE + _LINES + """
 SELECT order_id, payment_sequential, payment_type, payment_installments, payment_value FROM dpay"""
 
 STATUS_CHANGE_AUDIT = ENRICHED_CTE + _LINES + """
-SELECT order_id, arg_min(order_status, pos) AS first_status, arg_max(order_status, pos) AS last_status,
+SELECT order_id, list(order_status ORDER BY pos)[1] AS first_status,
+       list(order_status ORDER BY pos DESC)[1] AS last_status,
        count(*) AS header_rows,
        count(DISTINCT order_status) + max(CASE WHEN order_status IS NULL THEN 1 ELSE 0 END) AS distinct_statuses
 FROM h GROUP BY order_id
