@@ -123,26 +123,34 @@ def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
 class Sources:
     """The raw sources of one load, read lazily from a folder and reused.
 
+    ``fmt`` is one format for all sources or a mapping from source name to
+    format (for instance CSV exports with a JSON Lines review collection).
     ``overrides`` replaces a source by a DataFrame the caller built (for
     instance a first batch); it must carry the declared columns and ``_ord``."""
 
     def __init__(self, spark: SparkSession, source_dir: str | None = None,
-                 fmt: str = "parquet", overrides: dict[str, DataFrame] | None = None):
+                 fmt: str | dict[str, str] = "parquet",
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.source_dir = source_dir
         self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
+    def format_of(self, name: str) -> str:
+        if isinstance(self.fmt, str):
+            return self.fmt
+        return self.fmt.get(name, "parquet")
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             if self.source_dir is None:
                 raise KeyError(f"no source {name!r} given")
-            self._frames[name] = read_source(self.spark, self.source_dir, name, self.fmt)
+            self._frames[name] = read_source(self.spark, self.source_dir, name, self.format_of(name))
         return self._frames[name]
 
     def raw(self, name: str) -> DataFrame:
         """The source as stored, missing tokens kept as text."""
-        return read_source(self.spark, self.source_dir, name, self.fmt, tokens=False)
+        return read_source(self.spark, self.source_dir, name, self.format_of(name), tokens=False)
 
     def replace(self, **frames: DataFrame) -> "Sources":
         return Sources(self.spark, self.source_dir, self.fmt, {**self._frames, **frames})
