@@ -21,10 +21,23 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _sql_list(values: Iterable[str]) -> str:
+    return ", ".join("'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'" for v in values)
+
+
+_TOKEN_LIST = _sql_list(MISSING_TOKENS)
+
+
 def null_tokens(col: Column | str, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
-    """NULL when the text equals one of the missing-value tokens exactly."""
-    c = _c(col)
-    return F.when(~c.isin(*tokens), c)
+    """NULL when the text equals one of the missing-value tokens exactly.
+
+    Given a column name, the test is built as one SQL expression, which is
+    much cheaper to construct than one literal column per token."""
+    if isinstance(col, str):
+        listed = _TOKEN_LIST if tokens is MISSING_TOKENS else _sql_list(tokens)
+        name = "`" + col.replace("`", "``") + "`"
+        return F.expr(f"CASE WHEN {name} IN ({listed}) THEN NULL ELSE {name} END")
+    return F.when(~col.isin(*tokens), col)
 
 
 def fill_label(col: Column | str, label: str = NOT_INFORMED) -> Column:

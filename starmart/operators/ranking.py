@@ -19,7 +19,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.relational import checked_broadcast
 
 
 def _cols(cols: Sequence[str | Column]) -> list[Column]:
@@ -41,7 +40,8 @@ def global_positions(df: DataFrame, order: Sequence[str | Column], name: str = "
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))) \
         .select("_pid", "_off", "_base")
-    offsets = checked_broadcast(offsets, max_rows=1_000_000)
+    # One row per range partition: its size is bounded by ``n`` by construction.
+    offsets = F.broadcast(offsets)
     return (ordered.join(offsets, "_pid")
             .withColumn(name, F.col("_off") + F.col("_mid") - F.col("_base") + 1)
             .drop("_pid", "_mid", "_off", "_base"))

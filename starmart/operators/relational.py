@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 
 ORD = "_ord"
 
-# Largest dimension that is shipped whole to every task.  Above it a lookup
-# falls back to a shuffle join.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -62,24 +58,14 @@ def anti_join_new_rows(source: DataFrame, target: DataFrame, key: str,
     return source.join(tgt, source[key].eqNullSafe(tgt["_tk"]), "left_anti")
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it: at most ``max_rows``
-    rows are shipped to every task; a larger side is returned unmarked and
-    joins by shuffle."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def lookup_key(df: DataFrame, dim: DataFrame, value_col: str, dim_value_col: str,
-               key_col: str, alias: str, small: bool = False) -> DataFrame:
+               key_col: str, alias: str) -> DataFrame:
     """Add ``alias`` = the dimension key whose natural value equals the row's
     value (NULL matches the NULL member); NULL when there is no member.
 
-    ``small`` dimensions (a handful of statuses or payment labels) are
-    broadcast after a size check; dimensions that grow with the fact are
-    joined by shuffle."""
+    The join strategy is left to adaptive execution: a dimension measured
+    under the broadcast threshold (statuses, payment labels) is broadcast,
+    one that grows with the fact (timestamps) is joined by shuffle."""
     d = dim.select(F.col(dim_value_col).alias("_lv"), F.col(key_col).alias(alias))
-    if small:
-        d = checked_broadcast(d)
     out = df.join(d, df[value_col].eqNullSafe(d["_lv"]), "left")
     return out.drop("_lv")

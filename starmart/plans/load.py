@@ -24,7 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.checks import bound_violations, check_foreign_key, check_primary_key
@@ -76,10 +76,6 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def _sample(df: DataFrame, n: int = 5) -> str:
-    return "; ".join(str(r.asDict()) for r in df.limit(n).collect())
-
-
 class Warehouse:
     """Six Parquet tables under ``root``."""
 
@@ -126,29 +122,36 @@ class Warehouse:
         return self.spark.read.parquet(path)
 
     def _check(self, table: str, new: DataFrame) -> None:
-        problems = []
-        pk = check_primary_key(new, PRIMARY_KEY[table])
-        if pk.limit(1).count():
-            problems.append(f"primary key {PRIMARY_KEY[table]} NULL or repeated: {_sample(pk)}")
-        nk = NATURAL_KEY[table]
-        if nk != PRIMARY_KEY[table]:
+        """Run every check on a table's staged rows as one job and raise
+        ``LoadError`` naming up to five offending rows per check."""
+        pk, nk = PRIMARY_KEY[table], NATURAL_KEY[table]
+
+        def problem(df: DataFrame, check: str, detail) -> DataFrame:
+            return df.select(F.lit(check).alias("check"), detail.cast("string").alias("detail"))
+
+        parts = [problem(check_primary_key(new, pk), f"primary key {pk} NULL or repeated",
+                         F.to_json(F.struct(pk, "rows")))]
+        if nk != pk:
             dup = new.groupBy(nk).agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
-            if dup.limit(1).count():
-                problems.append(f"natural key {nk} repeated: {_sample(dup)}")
+            parts.append(problem(dup, f"natural key {nk} repeated", F.to_json(F.struct(nk, "rows"))))
         bounds = bound_violations(new, table, nk)
-        if bounds.limit(1).count():
-            problems.append(f"values out of bounds: {_sample(bounds)}")
+        parts.append(problem(bounds, "value out of bounds", F.to_json(F.struct(*bounds.columns))))
         if table == "fact_order":
             for fk, (dim, dim_key) in FOREIGN_KEYS.items():
                 bad = check_foreign_key(new, fk, self.table(dim), dim_key)
-                if bad.limit(1).count():
-                    problems.append(f"{fk} not in {dim}: {_sample(bad.select('order_id', fk))}")
-            for col, what in (("order_customer_id", "customer"),):
-                missing = new.filter(F.col(col).isNull())
-                if missing.limit(1).count():
-                    problems.append(f"order without {what} id: {_sample(missing.select('order_id'))}")
-        if problems:
-            raise LoadError(f"{table}: " + " | ".join(problems))
+                parts.append(problem(bad, f"{fk} not in {dim}", F.to_json(F.struct("order_id", fk))))
+            parts.append(problem(new.filter(F.col("order_customer_id").isNull()),
+                                 "order without customer id", F.col("order_id")))
+        problems = parts[0]
+        for p in parts[1:]:
+            problems = problems.unionByName(p)
+        w = Window.partitionBy("check").orderBy("detail")
+        found = problems.withColumn("_n", F.row_number().over(w)).filter("_n <= 5").collect()
+        if found:
+            by_check: dict[str, list[str]] = {}
+            for r in found:
+                by_check.setdefault(r.check, []).append(r.detail)
+            raise LoadError(f"{table}: " + " | ".join(f"{c}: {'; '.join(d)}" for c, d in by_check.items()))
 
     def _candidates(self, table: str, enriched: DataFrame, src: Sources) -> DataFrame:
         if table == "dim_order_status":

@@ -181,9 +181,9 @@ def fact_rows(enriched: DataFrame, status: DataFrame, time: DataFrame,
     counts stay int so bounds can be checked before the cast."""
     canon = C.canonical_uuid_strict if strict else (lambda c, _w: C.canonical_uuid(c))
     f = lookup_key(enriched, status, "order_status", "order_status", "status_id",
-                   "order_status_id", small=True)
+                   "order_status_id")
     f = lookup_key(f, payment, "payment_method", "payment_method", "payment_method_id",
-                   "order_payment_method_id", small=True)
+                   "order_payment_method_id")
     f = lookup_key(f, time, "order_datetime", "order_datetime", "order_time_id", "order_time_id")
     return f.select(
         canon(F.col("order_id"), "order_id").alias("order_id"),

@@ -16,7 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.relational import checked_broadcast
 
 Tables = dict[str, DataFrame]
 
@@ -34,10 +33,12 @@ def avg_score() -> Column:
 
 
 def fact_with(wh: Tables, *dims: str) -> DataFrame:
-    """The fact joined (left) to the named dimensions on their keys.  Small
-    dimensions (statuses, payment labels) are broadcast after a size check;
-    the others join by shuffle, and adaptive execution may still turn them
-    into broadcasts once their real size is known."""
+    """The fact joined (left) to the named dimensions on their keys.
+
+    No join strategy is forced: adaptive execution broadcasts a dimension
+    only when its measured size is under the broadcast threshold (statuses,
+    payment labels) and joins the others (time, customers, products, which
+    grow with the fact) by shuffle."""
     f = wh["fact_order"]
     for d in dims:
         if d == "dim_time":
@@ -50,11 +51,10 @@ def fact_with(wh: Tables, *dims: str) -> DataFrame:
             c = wh["dim_customer"].withColumnRenamed("customer_id", "_ck")
             f = f.join(c, f.order_customer_id == c._ck, "left").drop("_ck")
         elif d == "dim_order_status":
-            s = checked_broadcast(wh["dim_order_status"].withColumnRenamed("status_id", "_sk"))
+            s = wh["dim_order_status"].withColumnRenamed("status_id", "_sk")
             f = f.join(s, f.order_status_id == s._sk, "left").drop("_sk")
         elif d == "dim_payment_method":
-            m = checked_broadcast(wh["dim_payment_method"]
-                                  .withColumnRenamed("payment_method_id", "_mk"))
+            m = wh["dim_payment_method"].withColumnRenamed("payment_method_id", "_mk")
             f = f.join(m, f.order_payment_method_id == m._mk, "left").drop("_mk")
         else:
             raise ValueError(d)
@@ -97,9 +97,9 @@ def sales_by_category_english(wh: Tables, category_names: DataFrame) -> DataFram
     """Category sales over all years with the English category name; NULL
     when the translation table has no row for the category."""
     by_cat = _sales(wh, ("dim_product",), ["product_category"])
-    names = checked_broadcast(category_names.select(
+    names = category_names.select(
         F.col("product_category_name").alias("_pc"),
-        F.col("product_category_name_english").alias("category_english")))
+        F.col("product_category_name_english").alias("category_english"))
     return by_cat.join(names, by_cat.product_category == names._pc, "left").select(
         "product_category", "category_english", "order_count", "revenue", "avg_score")
 

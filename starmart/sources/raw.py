@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.functions.columns import null_tokens
-from starmart.operators.relational import checked_broadcast
 from starmart.schemas import SOURCES
 
 ORD = "_ord"
@@ -54,13 +53,17 @@ def bind_schema(df: DataFrame, schema: T.StructType, name: str = "source",
     if missing:
         raise ValueError(f"{name}: declared columns missing from the input: {missing}")
     cols = []
+    types = {f.name: f.dataType for f in df.schema.fields}
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.StringType):
-            c = c.cast("string")
-            if tokens:
+            if not isinstance(types[f.name], T.StringType):
+                c = c.cast("string")
+            elif tokens:
+                c = null_tokens(f.name)
+            if tokens and not isinstance(types[f.name], T.StringType):
                 c = null_tokens(c)
-        elif df.schema[f.name].dataType != f.dataType:
+        elif types[f.name] != f.dataType:
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
     keep = [ORD] if ORD in present else []
@@ -113,8 +116,9 @@ def with_row_number(df: DataFrame, name: str = "row_number") -> DataFrame:
               .agg(F.min(o.idx).alias("_base"), F.count(F.lit(1)).alias("_n")))
     w = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-    offsets = checked_broadcast(offsets.select("_file", "_block", "_base", "_offset"),
-                                max_rows=2_000_000)
+    # One row per file split; adaptive execution broadcasts it when its
+    # measured size allows and joins by shuffle otherwise.
+    offsets = offsets.select("_file", "_block", "_base", "_offset")
     joined = df.join(offsets, (o.file == F.col("_file")) & (o.block == F.col("_block")))
     return joined.withColumn(name, F.col("_offset") + o.idx - F.col("_base") + 1) \
         .drop("_file", "_block", "_base", "_offset")
