@@ -379,3 +379,10 @@ def export_fact_by_month(spark: SparkSession, source_dir: str, folder: str | Non
     target = folder or L.new_folder(spark, "fact-by-month")
     U.export_fact_by_month(L.resolve_fact(_warehouse(spark, source_dir)), target)
     return U.exported_months(spark, target)
+
+
+def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header rows more than a day behind the newest purchase time seen in
+    arrival order before them."""
+    from starmart.streaming.arrivals import late_arrivals
+    return late_arrivals(_src(spark, source_dir)["order_headers"])

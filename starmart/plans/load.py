@@ -22,7 +22,7 @@ lets through what is still missing.  One writer at a time is assumed.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -167,12 +167,14 @@ class Warehouse:
         return model.fact_rows(enriched, self.table("dim_order_status"), self.table("dim_time"),
                                self.table("dim_payment_method"))
 
-    def load(self, src: Sources, tables: Sequence[str] = TABLE_ORDER) -> DataFrame:
+    def load(self, src: Sources, tables: Sequence[str] = TABLE_ORDER,
+             orders: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Load the sources into the named tables (all six by default, always
         in dimension-first order); return one row per table loaded with the
-        rows it inserted.  A table's rows are checked before any is appended;
-        a failed check raises ``LoadError`` and leaves earlier tables
-        loaded."""
+        rows it inserted.  ``orders`` optionally narrows the enriched orders
+        to load (dimensions then hold only the values of those orders).
+        A table's rows are checked before any is appended; a failed check
+        raises ``LoadError`` and leaves earlier tables loaded."""
         unknown = set(tables) - set(TABLE_ORDER)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
@@ -180,8 +182,10 @@ class Warehouse:
         run_stage = f"{self.root}/_stage/run-{uuid.uuid4().hex[:12]}"
         counts: list[tuple[str, int]] = []
         try:
-            enriched = self._stage(model.enriched_orders(src, strict=True), run_stage,
-                                   "enriched_orders")
+            enriched = model.enriched_orders(src, strict=True)
+            if orders is not None:
+                enriched = orders(enriched)
+            enriched = self._stage(enriched, run_stage, "enriched_orders")
             for table in (t for t in TABLE_ORDER if t in tables):
                 candidates = self._candidates(table, enriched, src)
                 new = anti_join_new_rows(candidates, self.table(table), NATURAL_KEY[table])
