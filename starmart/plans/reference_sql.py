@@ -439,6 +439,17 @@ APPROX_TOP_PRODUCTS = """
 SELECT product_id, CAST(count(*) AS DOUBLE) AS lines_estimate FROM order_lines GROUP BY 1
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM order_lines)"""
 
+STREAM_LATE_ARRIVALS = """
+WITH h AS (SELECT order_id, row_number() OVER () AS row_number,
+                  CASE WHEN regexp_matches(order_purchase_timestamp, """ + _TS + """)
+                       THEN try_cast(order_purchase_timestamp AS TIMESTAMP) END AS t
+           FROM order_headers),
+w AS (SELECT *, max(t) OVER (ORDER BY row_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest
+      FROM h)
+SELECT row_number, CASE WHEN order_id IN """ + _TOKENS + """ THEN NULL ELSE order_id END AS order_id,
+       t AS purchase_time, CAST(date_diff('second', t, newest) AS BIGINT) AS lateness_seconds
+FROM w WHERE t IS NOT NULL AND date_diff('second', t, newest) > 86400"""
+
 ALL = {
     "enriched_orders": ENRICHED_ORDERS,
     "dim_order_status": DIM_ORDER_STATUS,
@@ -487,4 +498,5 @@ ALL = {
     "cumulative_revenue_by_day": CUMULATIVE_REVENUE_BY_DAY,
     "orphan_child_rows": ORPHAN_CHILD_ROWS,
     "approx_top_products": APPROX_TOP_PRODUCTS,
+    "stream_late_arrivals": STREAM_LATE_ARRIVALS,
 }

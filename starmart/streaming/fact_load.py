@@ -6,9 +6,11 @@ table under its own epoch folder (overwritten on replay, so a restart never
 duplicates rows).  After the streams have caught up, the insert-only loader
 appends the orders that are complete: those whose purchase time lies more
 than ``horizon_days`` before the newest purchase time seen, so their late
-lines, payments and reviews have had time to arrive, and whose customer row
-and first line's product are already there.  ``drain`` loads every
-remaining order once the sources are exhausted.
+lines, payments and reviews have had time to arrive, and which already have
+a line, a payment, a review, a customer row and their first line's product
+in the catalogue.  Orders missing any of these (some never get one) wait
+for ``drain``, which loads every remaining order once the sources are
+exhausted.
 
 Because loads only insert and keys hash natural values, an order is written
 once, never changes, and the final warehouse equals a batch load of the
@@ -90,12 +92,15 @@ class StreamingFactLoad:
         cutoff = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {self.horizon_days} DAYS")
         customers = src["shop_customers"].select("customer_id").distinct()
         products = src["catalog_products"].select("product_id").distinct()
+        paid = src["order_payments"].select("order_id").distinct()
+        reviewed = src["order_reviews"].select("order_id").distinct()
 
         def complete(enriched: DataFrame) -> DataFrame:
-            ready = enriched.filter(F.col("order_datetime") <= cutoff) \
-                .join(customers, "customer_id", "left_semi")
-            with_line = ready.filter(F.col("product_id").isNotNull()).join(products, "product_id", "left_semi")
-            return with_line.unionByName(ready.filter(F.col("product_id").isNull()))
+            return (enriched.filter((F.col("order_datetime") <= cutoff) & F.col("product_id").isNotNull())
+                    .join(customers, "customer_id", "left_semi")
+                    .join(products, "product_id", "left_semi")
+                    .join(paid, "order_id", "left_semi")
+                    .join(reviewed, "order_id", "left_semi"))
 
         return self.warehouse.load(src, orders=complete)
 
