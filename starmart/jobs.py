@@ -386,3 +386,18 @@ def stream_late_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
     arrival order before them."""
     from starmart.streaming.arrivals import late_arrivals
     return late_arrivals(_src(spark, source_dir)["order_headers"])
+
+
+def customer_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer ids grouped with every person id they are linked to."""
+    return A.customer_identity_groups(_src(spark, source_dir))
+
+
+def frequent_category_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Category pairs bought together often enough to matter."""
+    return A.frequent_category_pairs(_src(spark, source_dir))
+
+
+def category_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-to-one category rules with support, confidence and lift."""
+    return A.category_association_rules(_src(spark, source_dir))

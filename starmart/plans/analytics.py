@@ -285,6 +285,85 @@ def buyers_with_several_states(src: Sources) -> DataFrame:
         .select("customer_unique_id", "orders", "states", "distinct_states")
 
 
+def category_baskets(src: Sources) -> DataFrame:
+    """Per order, the set of distinct categories of its lines' products
+    (products missing from the catalogue add nothing); empty baskets left
+    out.  A basket is bounded by the number of categories."""
+    lines = order_lines(src).select("order_id", "product_id").join(categories(src), "product_id")
+    return lines.groupBy("order_id").agg(F.array_sort(F.collect_set("product_category")).alias("items"))
+
+
+def _frequent_pairs(src: Sources, min_share: float = 0.0005) -> tuple[DataFrame, DataFrame, int]:
+    """Frequent category pairs with FP-growth: (pairs, single-item counts, B).
+
+    The support bar is max(2, ceil(min_share × B)) baskets."""
+    import math
+
+    from pyspark.ml.fpm import FPGrowth
+    baskets = category_baskets(src).checkpoint(eager=True)
+    b = baskets.count()
+    if b == 0:
+        empty_pairs = baskets.sparkSession.createDataFrame(
+            [], "category_a string, category_b string, orders bigint")
+        return empty_pairs, baskets.sparkSession.createDataFrame([], "item string, n bigint"), 0
+    bar = max(2, math.ceil(min_share * b))
+    model = FPGrowth(itemsCol="items", minSupport=(bar - 0.5) / b, minConfidence=0.0).fit(baskets)
+    sets = model.freqItemsets.filter(F.col("freq") >= bar)
+    pairs = sets.filter(F.size("items") == 2).select(
+        F.col("items")[0].alias("x"), F.col("items")[1].alias("y"), F.col("freq").alias("orders"))
+    pairs = pairs.select(F.least("x", "y").alias("category_a"), F.greatest("x", "y").alias("category_b"),
+                         F.col("orders").cast("bigint").alias("orders"))
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(
+        F.count(F.lit(1)).alias("n"))
+    return pairs, singles, b
+
+
+def frequent_category_pairs(src: Sources) -> DataFrame:
+    """Unordered category pairs bought together in at least
+    max(2, ceil(0.0005 × B)) of the B non-empty baskets, with their support."""
+    pairs, _singles, b = _frequent_pairs(src)
+    return pairs.withColumn("support", (F.col("orders") / F.lit(max(b, 1))).cast("double"))
+
+
+def category_association_rules(src: Sources, min_confidence: float = 0.05) -> DataFrame:
+    """Both directions of every frequent category pair as a rule
+    antecedent → consequent, with confidence and lift; rules with
+    confidence below ``min_confidence`` are dropped."""
+    pairs, singles, b = _frequent_pairs(src)
+    both = pairs.select(F.col("category_a").alias("antecedent"), F.col("category_b").alias("consequent"),
+                        "orders").unionByName(
+        pairs.select(F.col("category_b").alias("antecedent"), F.col("category_a").alias("consequent"),
+                     "orders"))
+    ante = singles.select(F.col("item").alias("antecedent"), F.col("n").alias("n_a"))
+    cons = singles.select(F.col("item").alias("consequent"), F.col("n").alias("n_c"))
+    r = both.join(ante, "antecedent").join(cons, "consequent")
+    confidence = F.col("orders") / F.col("n_a")
+    r = r.select("antecedent", "consequent", "orders", confidence.cast("double").alias("confidence"),
+                 (confidence / (F.col("n_c") / F.lit(max(b, 1)))).cast("double").alias("lift"))
+    return r.filter(F.col("confidence") >= min_confidence)
+
+
+def customer_identity_groups(src: Sources) -> DataFrame:
+    """Group customer ids and person ids linked directly or through chains
+    of customer rows.  One row per customer id: group_id (smallest person id
+    of its group), and the group's numbers of customer ids and persons."""
+    from starmart.operators.graph import connected_components
+    rows = src["shop_customers"].filter(F.col("customer_id").isNotNull() &
+                                        F.col("customer_unique_id").isNotNull())
+    edges = rows.select(F.concat(F.lit("c:"), "customer_id").alias("src"),
+                        F.concat(F.lit("p:"), "customer_unique_id").alias("dst"))
+    comp = connected_components(edges)
+    kind = F.substring("node", 1, 2)
+    value = F.expr("substring(node, 3)")
+    per_group = comp.groupBy("component").agg(
+        F.min(F.when(kind == "p:", value)).alias("group_id"),
+        F.count(F.when(kind == "c:", 1)).alias("group_customers"),
+        F.count(F.when(kind == "p:", 1)).alias("group_persons"))
+    customers = comp.filter(kind == "c:").select(value.alias("customer_id"), "component")
+    return customers.join(per_group, "component").select(
+        "customer_id", "group_id", "group_customers", "group_persons")
+
+
 def stratified_order_sample(src: Sources, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Each enriched order kept independently with probability ``fraction``
     within its state, decided by a hash of (seed, state, order id) so the

@@ -450,6 +450,39 @@ SELECT row_number, CASE WHEN order_id IN """ + _TOKENS + """ THEN NULL ELSE orde
        t AS purchase_time, CAST(date_diff('second', t, newest) AS BIGINT) AS lateness_seconds
 FROM w WHERE t IS NOT NULL AND date_diff('second', t, newest) > 86400"""
 
+CUSTOMER_IDENTITY_GROUPS = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT 'c:' || customer_id AS a, 'p:' || customer_unique_id AS b FROM shop_customers
+  WHERE customer_id IS NOT NULL AND customer_unique_id IS NOT NULL),
+u AS (SELECT a, b FROM e UNION SELECT b, a FROM e),
+reach(node, other) AS (SELECT a, a FROM u UNION SELECT reach.node, u.b FROM reach JOIN u ON u.a = reach.other),
+comp AS (SELECT node, min(other) AS component FROM reach GROUP BY node),
+g AS (SELECT component, min(CASE WHEN node LIKE 'p:%' THEN substr(node, 3) END) AS group_id,
+             count(*) FILTER (WHERE node LIKE 'c:%') AS group_customers,
+             count(*) FILTER (WHERE node LIKE 'p:%') AS group_persons FROM comp GROUP BY 1)
+SELECT substr(comp.node, 3) AS customer_id, g.group_id, g.group_customers, g.group_persons
+FROM comp JOIN g USING (component) WHERE comp.node LIKE 'c:%'"""
+
+_BASKETS = ENRICHED_CTE + _LINES + """,
+bk AS (SELECT DISTINCT lk.order_id, cat.product_category AS item FROM lk JOIN cat USING (product_id)),
+nb AS (SELECT count(DISTINCT order_id) AS b FROM bk),
+bar AS (SELECT greatest(2, ceil(0.0005 * b)) AS bar, b FROM nb),
+pr2 AS (SELECT x.item AS category_a, y.item AS category_b, count(*) AS orders
+        FROM bk x JOIN bk y ON x.order_id = y.order_id AND x.item < y.item GROUP BY 1, 2),
+fp2 AS (SELECT pr2.*, pr2.orders / bar.b AS support FROM pr2, bar WHERE pr2.orders >= bar.bar),
+si AS (SELECT item, count(*) AS n FROM bk GROUP BY 1)
+"""
+
+FREQUENT_CATEGORY_PAIRS = _BASKETS + "SELECT category_a, category_b, orders, support FROM fp2"
+
+CATEGORY_ASSOCIATION_RULES = _BASKETS + """,
+rl AS (SELECT category_a AS antecedent, category_b AS consequent, orders FROM fp2
+       UNION ALL SELECT category_b, category_a, orders FROM fp2)
+SELECT antecedent, consequent, orders, orders / sa.n AS confidence,
+       (orders / sa.n) / (sc.n / (SELECT b FROM nb)) AS lift
+FROM rl JOIN si sa ON sa.item = antecedent JOIN si sc ON sc.item = consequent
+WHERE orders / sa.n >= 0.05"""
+
 ALL = {
     "enriched_orders": ENRICHED_ORDERS,
     "dim_order_status": DIM_ORDER_STATUS,
@@ -499,4 +532,7 @@ ALL = {
     "orphan_child_rows": ORPHAN_CHILD_ROWS,
     "approx_top_products": APPROX_TOP_PRODUCTS,
     "stream_late_arrivals": STREAM_LATE_ARRIVALS,
+    "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS,
+    "frequent_category_pairs": FREQUENT_CATEGORY_PAIRS,
+    "category_association_rules": CATEGORY_ASSOCIATION_RULES,
 }
