@@ -401,3 +401,39 @@ def frequent_category_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
 def category_association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """One-to-one category rules with support, confidence and lift."""
     return A.category_association_rules(_src(spark, source_dir))
+
+
+# -- models ------------------------------------------------------------------------------
+
+def buyer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Five buyer segments by standardised recency, frequency and spend."""
+    from starmart.plans import learning
+    return learning.buyer_segments_kmeans(_src(spark, source_dir))
+
+
+def review_score_classifier(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Probability of a negative review for orders from 2018-06-01 on."""
+    from starmart.plans import learning
+    return learning.review_score_classifier(_src(spark, source_dir),
+                                            model_dir or L.new_folder(spark, "model-review-score"))
+
+
+def late_delivery_classifier(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Probability of a late delivery, predicted at purchase."""
+    from starmart.plans import learning
+    return learning.late_delivery_classifier(_src(spark, source_dir),
+                                             model_dir or L.new_folder(spark, "model-late-delivery"))
+
+
+def delivery_days_regression(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Predicted delivery days, from what is known at purchase."""
+    from starmart.plans import learning
+    return learning.delivery_days_regression(_src(spark, source_dir),
+                                             model_dir or L.new_folder(spark, "model-delivery-days"))
+
+
+def review_text_sentiment(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Probability that a review text is negative."""
+    from starmart.plans import learning
+    return learning.review_text_sentiment(_src(spark, source_dir),
+                                          model_dir or L.new_folder(spark, "model-review-text"))
