@@ -76,7 +76,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
 
     CSV is read as text with a header and bound by header name, so a file
     whose columns come in another order still reads right; doubled quotes
-    inside a quoted field are honoured.  JSON Lines documents may omit fields;
+    inside a quoted field are honoured and blanks around values are kept.  JSON Lines documents may omit fields;
     absent fields are NULL."""
     if fmt not in FORMATS:
         raise ValueError(f"unsupported format {fmt!r}")
@@ -85,6 +85,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     elif fmt == "csv":
         raw = (spark.read.option("header", True).option("escape", '"')
                .option("multiLine", multi_line).option("inferSchema", False)
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("nullValue", None).option("emptyValue", "").csv(path))
     else:
         json_schema = T.StructType([T.StructField(f.name, T.StringType(), True)
