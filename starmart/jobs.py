@@ -437,3 +437,9 @@ def review_text_sentiment(spark: SparkSession, source_dir: str, model_dir: str |
     from starmart.plans import learning
     return learning.review_text_sentiment(_src(spark, source_dir),
                                           model_dir or L.new_folder(spark, "model-review-text"))
+
+
+def near_duplicate_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of nearly identical review comments on different orders."""
+    from starmart.plans import similarity
+    return similarity.near_duplicate_reviews(_src(spark, source_dir))

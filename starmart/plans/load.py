@@ -32,6 +32,7 @@ from starmart.operators.relational import anti_join_new_rows
 from starmart.plans import model
 from starmart.schemas import (FOREIGN_KEYS, NATURAL_KEY, PRIMARY_KEY, TABLE_ORDER,
                               WAREHOUSE)
+from starmart.session import require_ansi
 from starmart.sources.raw import Sources
 
 
@@ -178,6 +179,7 @@ class Warehouse:
         unknown = set(tables) - set(TABLE_ORDER)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
+        require_ansi(self.spark)
         self.create_tables()
         run_stage = f"{self.root}/_stage/run-{uuid.uuid4().hex[:12]}"
         counts: list[tuple[str, int]] = []
