@@ -443,3 +443,9 @@ def near_duplicate_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     """Pairs of nearly identical review comments on different orders."""
     from starmart.plans import similarity
     return similarity.near_duplicate_reviews(_src(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top ten unbought products per person by category affinity and popularity."""
+    from starmart.plans import recommend
+    return recommend.product_recommendations(_src(spark, source_dir))
