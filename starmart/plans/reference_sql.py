@@ -483,6 +483,94 @@ SELECT antecedent, consequent, orders, orders / sa.n AS confidence,
 FROM rl JOIN si sa ON sa.item = antecedent JOIN si sc ON sc.item = consequent
 WHERE orders / sa.n >= 0.05"""
 
+
+def _profile(table: str, cols: list[tuple[str, bool]]) -> str:
+    parts = []
+    for c, text in cols:
+        tok = f"count(*) FILTER (WHERE {c} IN {_TOKENS})" if text else "0"
+        blank = f"count(*) FILTER (WHERE regexp_full_match({c}, '[ \\t\\n\\x0B\\f\\r]+'))" if text else "0"
+        parts.append(f"SELECT '{table}' AS source, '{c}' AS column_name, count(*) AS rows, "
+                     f"count(*) FILTER (WHERE {c} IS NULL) AS null_rows, CAST({tok} AS BIGINT) AS token_rows, "
+                     f"CAST({blank} AS BIGINT) AS blank_rows FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _source_columns():
+    from starmart.schemas import LOAD_SOURCES, SOURCES
+    from pyspark.sql import types as T
+    return {n: [(f.name, isinstance(f.dataType, T.StringType)) for f in SOURCES[n].fields] for n in LOAD_SOURCES}
+
+
+MISSING_VALUE_PROFILE = "\nUNION ALL\n".join(_profile(t, cols) for t, cols in _source_columns().items())
+
+
+def _dup(table: str, keys: list[str], cols: list[tuple[str, bool]]) -> str:
+    clean = ", ".join(f"{_nt(c) if text else c} AS {c}" for c, text in cols)
+    key_list = "[" + ", ".join(f"CAST({k} AS VARCHAR)" for k in keys) + "]"
+    null_any = " OR ".join(f"{k} IS NULL" for k in keys)
+    all_cols = ", ".join(c for c, _ in cols)
+    return (f"SELECT '{table}' AS source, {key_list} AS key_value, count(*) AS rows, "
+            f"count(DISTINCT ({all_cols})) AS distinct_rows "
+            f"FROM (SELECT {clean} FROM {table}) GROUP BY {', '.join(keys)} "
+            f"HAVING count(*) >= 2 OR bool_or({null_any})")
+
+
+_KEYS = {"order_headers": ["order_id"], "order_lines": ["order_id", "order_item_id"],
+         "order_payments": ["order_id", "payment_sequential", "payment_type"],
+         "shop_customers": ["customer_id"], "catalog_products": ["product_id"],
+         "order_reviews": ["review_id"]}
+
+SOURCE_KEY_DUPLICATES = "\nUNION ALL\n".join(_dup(t, _KEYS[t], cols) for t, cols in _source_columns().items())
+
+_ID_COLS = ("order_id", "customer_id", "customer_unique_id", "product_id", "seller_id", "review_id")
+
+CANONICAL_IDS = "\nUNION ALL\n".join(
+    f"SELECT DISTINCT '{t}' AS source, '{c}' AS column_name, {_nt(c)} AS raw_id, {_canon(_nt(c))} AS canonical_id "
+    f"FROM {t} WHERE {_nt(c)} IS NOT NULL"
+    for t, cols in _source_columns().items() for c, _ in cols if c in _ID_COLS)
+
+SCAN_REVIEW_DOCUMENTS = """
+SELECT _id, order_id, review_score AS review_score_text,
+       CAST(trunc(try_cast(""" + _nt("review_score") + """ AS DECIMAL(38,10))) AS INTEGER) AS review_score,
+       CAST(('0x' || substr(_id, 1, 8))::UBIGINT AS BIGINT) AS arrival_second
+FROM order_reviews"""
+
+_BAD_ID = "NOT regexp_full_match(lower(replace(regexp_replace(regexp_replace({c}, '(?i)^urn:uuid:', ''), '^\\{{(.*)\\}}$', '\\1'), '-', '')), '[0-9a-f]{{32}}')"
+
+
+def _quarantine(table: str, cols: list[tuple[str, bool]]) -> str:
+    parts = []
+    ts = {"order_headers": ("order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
+                            "order_delivered_customer_date", "order_estimated_delivery_date"),
+          "order_lines": ("shipping_limit_date",)}.get(table, ())
+    amounts = {"order_lines": ("price", "freight_value"), "order_payments": ("payment_value",)}.get(table, ())
+    base = f"(SELECT *, row_number() OVER () AS row_number FROM {table})"
+    for c, _text in cols:
+        v = _nt(c) if _text else c
+        if c in _ID_COLS:
+            cond, reason = f"{v} IS NOT NULL AND " + _BAD_ID.format(c=v), "bad_id"
+        elif c in ts:
+            cond, reason = f"{v} IS NOT NULL AND ({_parse_ts(v)}) IS NULL", "bad_timestamp"
+        elif c == "review_score" and table == "order_reviews":
+            sc = f"CAST(trunc(try_cast({v} AS DECIMAL(38,10))) AS INTEGER)"
+            cond, reason = f"{v} IS NOT NULL AND ({sc} IS NULL OR {sc} < 1 OR {sc} > 5)", "bad_score"
+        elif c in amounts:
+            cond, reason = f"{c} IS NOT NULL AND {c} < 0", "negative_amount"
+        else:
+            continue
+        parts.append(f"SELECT '{table}' AS source, row_number, '{c}' AS column_name, "
+                     f"CAST({c} AS VARCHAR) AS bad_value, '{reason}' AS reason FROM {base} WHERE {cond}")
+    return "\nUNION ALL\n".join(parts)
+
+
+QUARANTINE_INVALID_ROWS = "\nUNION ALL\n".join(_quarantine(t, cols) for t, cols in _source_columns().items())
+
+INGEST_RAW_SOURCES = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS source, count(*) AS rows_read, count(*) FILTER (WHERE {_nt(k)} IS NULL) AS null_key_rows, "
+    f"count(DISTINCT {_nt(k)}) AS distinct_keys FROM {t}"
+    for t, k in (("order_headers", "order_id"), ("order_lines", "order_id"), ("order_payments", "order_id"),
+                 ("shop_customers", "customer_id"), ("catalog_products", "product_id"), ("order_reviews", "_id")))
+
 ALL = {
     "enriched_orders": ENRICHED_ORDERS,
     "dim_order_status": DIM_ORDER_STATUS,
@@ -535,4 +623,10 @@ ALL = {
     "customer_identity_groups": CUSTOMER_IDENTITY_GROUPS,
     "frequent_category_pairs": FREQUENT_CATEGORY_PAIRS,
     "category_association_rules": CATEGORY_ASSOCIATION_RULES,
+    "missing_value_profile": MISSING_VALUE_PROFILE,
+    "source_key_duplicates": SOURCE_KEY_DUPLICATES,
+    "canonical_ids": CANONICAL_IDS,
+    "scan_review_documents": SCAN_REVIEW_DOCUMENTS,
+    "quarantine_invalid_rows": QUARANTINE_INVALID_ROWS,
+    "ingest_raw_sources": INGEST_RAW_SOURCES,
 }
