@@ -22,6 +22,7 @@ lets through what is still missing.  One writer at a time is assumed.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -97,13 +98,16 @@ class Warehouse:
         """Create each table that is absent as an empty Parquet table with its
         fixed schema; existing tables and rows are left alone.  Returns the
         names created."""
-        created = []
-        for t in TABLE_ORDER:
-            if not path_exists(self.spark, self.path(t)):
-                empty = self.spark.createDataFrame([], WAREHOUSE[t])
-                empty.coalesce(1).write.mode("errorifexists").parquet(self.path(t))
-                created.append(t)
-        return created
+        missing = [t for t in TABLE_ORDER if not path_exists(self.spark, self.path(t))]
+
+        def create(t: str) -> None:
+            empty = self.spark.createDataFrame([], WAREHOUSE[t])
+            empty.coalesce(1).write.mode("errorifexists").parquet(self.path(t))
+
+        # Six tiny independent jobs: submit them together.
+        with ThreadPoolExecutor(max_workers=max(1, len(missing))) as pool:
+            list(pool.map(create, missing))
+        return missing
 
     def columns(self) -> DataFrame:
         """One row per warehouse column as stored: table_name, 1-based
