@@ -6,7 +6,8 @@ A warehouse is a folder with one Parquet table per warehouse table.  A load
 1. creates the six tables if absent, keeping existing rows;
 2. builds the enriched orders once and writes them as a stage table, which
    both cuts the lineage and lets five tables reuse them;
-3. for each table, dimensions first: computes its rows, keeps those whose
+3. for each table, dimensions first (the five dimensions side by side, as
+   concurrent jobs), then the fact: computes its rows, keeps those whose
    natural key is not yet stored (NULL equals NULL), writes them to a stage
    table, checks the staged rows (keys, foreign keys, widths and ranges) and
    only then appends them;
@@ -179,20 +180,21 @@ class Warehouse:
         rows it inserted.  ``orders`` optionally narrows the enriched orders
         to load (dimensions then hold only the values of those orders).
         A table's rows are checked before any is appended; a failed check
-        raises ``LoadError`` and leaves earlier tables loaded."""
+        raises ``LoadError`` and leaves the tables that passed loaded (a
+        failed dimension stops the fact)."""
         unknown = set(tables) - set(TABLE_ORDER)
         if unknown:
             raise ValueError(f"unknown tables: {sorted(unknown)}")
         require_ansi(self.spark)
         self.create_tables()
         run_stage = f"{self.root}/_stage/run-{uuid.uuid4().hex[:12]}"
-        counts: list[tuple[str, int]] = []
         try:
             enriched = model.enriched_orders(src, strict=True)
             if orders is not None:
                 enriched = orders(enriched)
             enriched = self._stage(enriched, run_stage, "enriched_orders")
-            for table in (t for t in TABLE_ORDER if t in tables):
+
+            def load_table(table: str) -> int:
                 candidates = self._candidates(table, enriched, src)
                 new = anti_join_new_rows(candidates, self.table(table), NATURAL_KEY[table])
                 staged = self._stage(new, run_stage, table)
@@ -200,7 +202,20 @@ class Warehouse:
                 n = staged.count()
                 if n:
                     model.narrow_to_schema(staged, table).write.mode("append").parquet(self.path(table))
-                counts.append((table, n))
+                return n
+
+            # The dimensions depend only on the staged orders and the catalogue,
+            # so their jobs are submitted together; the fact reads the stored
+            # dimensions and goes last.
+            dims = [t for t in TABLE_ORDER if t in tables and t != "fact_order"]
+            with ThreadPoolExecutor(max_workers=max(1, len(dims))) as pool:
+                futures = {t: pool.submit(load_table, t) for t in dims}
+            errors = [f.exception() for f in futures.values() if f.exception() is not None]
+            if errors:
+                raise errors[0]
+            counts = [(t, futures[t].result()) for t in dims]
+            if "fact_order" in tables:
+                counts.append(("fact_order", load_table("fact_order")))
         finally:
             delete_path(self.spark, run_stage)
         return self.spark.createDataFrame(counts, "table_name string, rows_inserted bigint")
