@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from starmart.operators.checks import bound_violations, check_foreign_key, check_primary_key
 from starmart.operators.relational import anti_join_new_rows
 from starmart.plans import model
+from starmart.plans.reports import fact_with
 from starmart.schemas import (FOREIGN_KEYS, NATURAL_KEY, PRIMARY_KEY, TABLE_ORDER,
                               WAREHOUSE)
 from starmart.session import require_ansi
@@ -229,17 +230,8 @@ def resolve_fact(wh: dict[str, DataFrame]) -> DataFrame:
     """Fact rows joined to their dimensions (left joins), natural values
     instead of keys: order_status, order_datetime, payment_method,
     customer_city, customer_state, product_category and the measures."""
-    f = wh["fact_order"]
-    st = wh["dim_order_status"].withColumnRenamed("status_id", "_sk")
-    tm = wh["dim_time"].select(F.col("order_time_id").alias("_tk"), "order_datetime")
-    pm = wh["dim_payment_method"].withColumnRenamed("payment_method_id", "_pk")
-    cu = wh["dim_customer"].withColumnRenamed("customer_id", "_ck")
-    pr = wh["dim_product"].withColumnRenamed("product_id", "_prk")
-    r = (f.join(st, f.order_status_id == st._sk, "left")
-         .join(tm, f.order_time_id == tm._tk, "left")
-         .join(pm, f.order_payment_method_id == pm._pk, "left")
-         .join(cu, f.order_customer_id == cu._ck, "left")
-         .join(pr, f.order_product_id == pr._prk, "left"))
+    r = fact_with(wh, "dim_order_status", "dim_time", "dim_payment_method", "dim_customer",
+                  "dim_product")
     return r.select("order_id", "order_status", "order_datetime", "payment_method",
                     "customer_city", "customer_state", "product_category", "score",
                     "installments", "number_of_items", "payment_value")

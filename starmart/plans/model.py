@@ -15,7 +15,9 @@ holding a large share of orders is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
@@ -136,16 +138,22 @@ def dim_time(enriched: DataFrame) -> DataFrame:
     (wall-clock; a NULL timestamp is one member with all fields NULL)."""
     d = enriched.select("order_datetime").distinct()
     ts = F.col("order_datetime")
-    return d.select(
-        C.surrogate_key("dim_time", ts).alias("order_time_id"),
-        ts.alias("order_datetime"),
-        C.weekday_name(ts).alias("order_day"),
-        C.month_name(ts).alias("order_month"),
-        F.quarter(ts).alias("order_trimester"),
-        F.year(ts).alias("order_year"),
-        F.to_date(ts).alias("order_date"),
-        C.time_of_day(ts).alias("order_hour"),
-    )
+    return d.select(C.surrogate_key("dim_time", ts).alias("order_time_id"),
+                    *[c.alias(name) for name, c in _member_columns("dim_time", ts)])
+
+
+def _member_columns(table: str, value: Column) -> list[tuple[str, Column]]:
+    """The non-key columns, by name, of the member of a value dimension
+    (time, status, payment method) for one natural value."""
+    if table == "dim_time":
+        return [("order_datetime", value),
+                ("order_day", C.weekday_name(value)),
+                ("order_month", C.month_name(value)),
+                ("order_trimester", F.quarter(value)),
+                ("order_year", F.year(value)),
+                ("order_date", F.to_date(value)),
+                ("order_hour", C.time_of_day(value))]
+    return [(VALUE_DIMENSIONS[table], value)]
 
 
 def dim_customer(enriched: DataFrame, strict: bool = True) -> DataFrame:
@@ -195,11 +203,15 @@ def fact_rows(enriched: DataFrame, status: DataFrame, time: DataFrame,
     )
 
 
-def fact_rows_direct(enriched: DataFrame, strict: bool = True) -> DataFrame:
+def fact_rows_direct(enriched: DataFrame, strict: bool = True,
+                     with_values: bool = False) -> DataFrame:
     """Fact rows for a load into an empty target: generated keys hash the
     natural values (exactly the keys the dimensions of that load hold), so no
-    lookup join is needed."""
+    lookup join is needed.  ``with_values`` also keeps the natural values of
+    the value dimensions (see ``VALUE_DIMENSIONS``) under ``_value_<table>``."""
     canon = C.canonical_uuid_strict if strict else (lambda c, _w: C.canonical_uuid(c))
+    values = [F.col(c).alias(_value_column(t)) for t, c in VALUE_DIMENSIONS.items()] \
+        if with_values else []
     return enriched.select(
         canon(F.col("order_id"), "order_id").alias("order_id"),
         "score", "payment_value", "product_price", "freight_value",
@@ -209,25 +221,72 @@ def fact_rows_direct(enriched: DataFrame, strict: bool = True) -> DataFrame:
         canon(F.col("product_id"), "product_id").alias("order_product_id"),
         C.surrogate_key("dim_payment_method", "payment_method").alias("order_payment_method_id"),
         C.surrogate_key("dim_order_status", "order_status").alias("order_status_id"),
+        *values,
     )
 
 
-def narrow_to_schema(df: DataFrame, table: str) -> DataFrame:
+def narrow_to_schema(df: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Cast each column to the declared warehouse type (money to
-    decimal(10,2), counts to smallint); ANSI mode makes overflow raise."""
+    decimal(10,2), counts to smallint); ANSI mode makes overflow raise.
+    Columns named in ``keep`` follow unchanged."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
-                       for f in WAREHOUSE[table].fields])
+                       for f in WAREHOUSE[table].fields], *keep)
+
+
+# Dimensions whose generated key hashes one natural value of the order row,
+# with the enriched column holding that value.
+VALUE_DIMENSIONS = {"dim_time": "order_datetime", "dim_order_status": "order_status",
+                    "dim_payment_method": "payment_method"}
+
+
+def _value_column(table: str) -> str:
+    return f"_value_{table}"
+
+
+class DerivedTables(dict):
+    """The six tables of a load into an empty warehouse, all derived from one
+    enriched-orders plan.
+
+    Every member of a value dimension (time, status, payment method) is a
+    function of one value of the order row, and the fact's key for it hashes
+    that same value, so the member a fact row points at can be computed from
+    the row itself.  ``fact_with`` returns the fact with those members'
+    columns without joining back: the time dimension has about as many
+    members as there are orders, and a join to it would shuffle the fact and
+    the dimension again for every report."""
+
+    def __init__(self, tables: dict[str, DataFrame], fact_with_values: DataFrame):
+        super().__init__(tables)
+        self._fact_with_values = fact_with_values
+
+    def fact_with(self, dims: tuple[str, ...], join) -> DataFrame:
+        f = self._fact_with_values
+        for d in dims:
+            if d in VALUE_DIMENSIONS:
+                f = f.select("*", *_member_columns_as_stored(d, F.col(_value_column(d))))
+            else:
+                f = join(f, d)
+        return f.drop(*[_value_column(t) for t in VALUE_DIMENSIONS])
+
+
+def _member_columns_as_stored(table: str, value: Column) -> list[Column]:
+    types = {f.name: f.dataType for f in WAREHOUSE[table].fields}
+    return [c.cast(types[name]).alias(name) for name, c in _member_columns(table, value)]
 
 
-def warehouse_tables(src: Sources, strict: bool = True) -> dict[str, DataFrame]:
+def warehouse_tables(src: Sources, strict: bool = True) -> DerivedTables:
     """All six tables as a load into an empty target would write them."""
     e = enriched_orders(src, strict)
+    fact = fact_rows_direct(e, strict, with_values=True)
     tables = {
         "dim_order_status": dim_order_status(e),
         "dim_time": dim_time(e),
         "dim_customer": dim_customer(e, strict),
         "dim_product": dim_product(src["catalog_products"], strict),
         "dim_payment_method": dim_payment_method(e),
-        "fact_order": fact_rows_direct(e, strict),
+        "fact_order": fact,
     }
-    return {t: narrow_to_schema(df, t) for t, df in tables.items()}
+    narrowed = {t: narrow_to_schema(df, t) for t, df in tables.items()}
+    fact_with_values = narrow_to_schema(fact, "fact_order",
+                                        keep=[_value_column(t) for t in VALUE_DIMENSIONS])
+    return DerivedTables(narrowed, fact_with_values)

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.plans.model import DerivedTables
+
 
 Tables = dict[str, DataFrame]
 
@@ -38,26 +40,36 @@ def fact_with(wh: Tables, *dims: str) -> DataFrame:
     No join strategy is forced: adaptive execution broadcasts a dimension
     only when its measured size is under the broadcast threshold (statuses,
     payment labels) and joins the others (time, customers, products, which
-    grow with the fact) by shuffle."""
+    grow with the fact) by shuffle.  Tables derived from sources in the
+    same plan (``model.DerivedTables``) compute the time, status and payment
+    members from the order row instead of joining them."""
+    if isinstance(wh, DerivedTables):
+        return wh.fact_with(dims, lambda f, d: _join_dimension(f, wh, d))
     f = wh["fact_order"]
     for d in dims:
-        if d == "dim_time":
-            t = wh["dim_time"].withColumnRenamed("order_time_id", "_tk")
-            f = f.join(t, f.order_time_id == t._tk, "left").drop("_tk")
-        elif d == "dim_product":
-            p = wh["dim_product"].withColumnRenamed("product_id", "_pk")
-            f = f.join(p, f.order_product_id == p._pk, "left").drop("_pk")
-        elif d == "dim_customer":
-            c = wh["dim_customer"].withColumnRenamed("customer_id", "_ck")
-            f = f.join(c, f.order_customer_id == c._ck, "left").drop("_ck")
-        elif d == "dim_order_status":
-            s = wh["dim_order_status"].withColumnRenamed("status_id", "_sk")
-            f = f.join(s, f.order_status_id == s._sk, "left").drop("_sk")
-        elif d == "dim_payment_method":
-            m = wh["dim_payment_method"].withColumnRenamed("payment_method_id", "_mk")
-            f = f.join(m, f.order_payment_method_id == m._mk, "left").drop("_mk")
-        else:
-            raise ValueError(d)
+        f = _join_dimension(f, wh, d)
+    return f
+
+
+def _join_dimension(f: DataFrame, wh: Tables, d: str) -> DataFrame:
+    """``f`` joined (left) to one dimension on its key."""
+    if d == "dim_time":
+        t = wh["dim_time"].withColumnRenamed("order_time_id", "_tk")
+        f = f.join(t, f.order_time_id == t._tk, "left").drop("_tk")
+    elif d == "dim_product":
+        p = wh["dim_product"].withColumnRenamed("product_id", "_pk")
+        f = f.join(p, f.order_product_id == p._pk, "left").drop("_pk")
+    elif d == "dim_customer":
+        c = wh["dim_customer"].withColumnRenamed("customer_id", "_ck")
+        f = f.join(c, f.order_customer_id == c._ck, "left").drop("_ck")
+    elif d == "dim_order_status":
+        s = wh["dim_order_status"].withColumnRenamed("status_id", "_sk")
+        f = f.join(s, f.order_status_id == s._sk, "left").drop("_sk")
+    elif d == "dim_payment_method":
+        m = wh["dim_payment_method"].withColumnRenamed("payment_method_id", "_mk")
+        f = f.join(m, f.order_payment_method_id == m._mk, "left").drop("_mk")
+    else:
+        raise ValueError(d)
     return f
 
 
