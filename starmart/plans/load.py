@@ -39,6 +39,11 @@ from starmart.session import require_ansi
 from starmart.sources.raw import Sources
 
 
+# Fact keys that the load resolves by looking the natural value up in the
+# stored dimension (``model.fact_rows``).
+LOOKED_UP_KEYS = ("order_time_id", "order_payment_method_id", "order_status_id")
+
+
 class LoadError(RuntimeError):
     """A table's new rows failed a check; nothing of that table was written."""
 
@@ -144,7 +149,12 @@ class Warehouse:
         bounds = bound_violations(new, table, nk)
         parts.append(problem(bounds, "value out of bounds", F.to_json(F.struct(*bounds.columns))))
         if table == "fact_order":
+            # Time, status and payment keys were just looked up in the stored
+            # dimensions, so each non-NULL one has its member; checking them
+            # again would join the fact to the time dimension a second time.
             for fk, (dim, dim_key) in FOREIGN_KEYS.items():
+                if fk in LOOKED_UP_KEYS:
+                    continue
                 bad = check_foreign_key(new, fk, self.table(dim), dim_key)
                 parts.append(problem(bad, f"{fk} not in {dim}", F.to_json(F.struct("order_id", fk))))
             parts.append(problem(new.filter(F.col("order_customer_id").isNull()),
