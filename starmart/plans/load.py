@@ -29,6 +29,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.functions import columns as C
 from starmart.operators.checks import bound_violations, check_foreign_key, check_primary_key
 from starmart.operators.relational import anti_join_new_rows
 from starmart.plans import model
@@ -170,6 +171,20 @@ class Warehouse:
                 by_check.setdefault(r.check, []).append(r.detail)
             raise LoadError(f"{table}: " + " | ".join(f"{c}: {'; '.join(d)}" for c, d in by_check.items()))
 
+    def _new_rows(self, table: str, enriched: DataFrame, src: Sources) -> DataFrame:
+        """Rows of ``table`` whose natural key is not yet stored (NULL equals
+        NULL)."""
+        if table != "fact_order":
+            return anti_join_new_rows(self._candidates(table, enriched, src), self.table(table),
+                                      NATURAL_KEY[table])
+        # Orders already in the fact are dropped before their keys are looked
+        # up, so a reload that brings few new orders joins only those to the
+        # time dimension.
+        keyed = enriched.withColumn("_fact_key", C.canonical_uuid_strict("order_id", "order_id"))
+        unloaded = anti_join_new_rows(keyed, self.table("fact_order"), "_fact_key",
+                                      NATURAL_KEY["fact_order"]).drop("_fact_key")
+        return self._candidates(table, unloaded, src)
+
     def _candidates(self, table: str, enriched: DataFrame, src: Sources) -> DataFrame:
         if table == "dim_order_status":
             return model.dim_order_status(enriched)
@@ -206,8 +221,7 @@ class Warehouse:
             enriched = self._stage(enriched, run_stage, "enriched_orders")
 
             def load_table(table: str) -> int:
-                candidates = self._candidates(table, enriched, src)
-                new = anti_join_new_rows(candidates, self.table(table), NATURAL_KEY[table])
+                new = self._new_rows(table, enriched, src)
                 staged = self._stage(new, run_stage, table)
                 self._check(table, staged)
                 n = staged.count()
