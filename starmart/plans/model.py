@@ -15,7 +15,7 @@ holding a large share of orders is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -259,7 +259,10 @@ class DerivedTables(dict):
         super().__init__(tables)
         self._fact_with_values = fact_with_values
 
-    def fact_with(self, dims: tuple[str, ...], join) -> DataFrame:
+    def fact_with(self, dims: tuple[str, ...],
+                  join: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+        """The fact with the columns of the named dimensions; ``join`` adds
+        a dimension that is not a value dimension."""
         f = self._fact_with_values
         for d in dims:
             if d in VALUE_DIMENSIONS:
