@@ -2,9 +2,14 @@
 Cartesian product, read only the columns they need, and join the order
 children on one hash partitioning."""
 
+import os
+
 import pytest
 
 from starmart import jobs
+from starmart.plans import model as M
+from starmart.plans.load import Warehouse
+from starmart.sources.raw import Sources
 from tests.conftest import data_dir
 
 WAREHOUSE_JOBS = ["enriched_orders", "dim_order_status", "dim_time", "dim_customer", "dim_product",
@@ -34,3 +39,24 @@ def test_enriched_orders_shuffles_each_source_once(spark):
     assert plan.count("Exchange hashpartitioning") == 6
     assert "seller_id" not in plan and "shipping_limit_date" not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_reports_from_sources_do_not_join_the_time_dimension(spark):
+    # A join to the time dimension would show its key column in the plan.
+    for name in ("sales_by_period", "sales_by_category", "sales_by_status"):
+        plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")))
+        assert "order_time_id" not in plan, name
+
+
+def test_fact_load_drops_loaded_orders_before_key_lookups(spark, scratch):
+    src = Sources(spark, data_dir("sf0.01"))
+    wh = Warehouse(spark, os.path.join(scratch, "warehouse"))
+    wh.create_tables()
+    new = wh._new_rows("fact_order", M.enriched_orders(src), src)
+    lines = new._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    # Deeper operators come later in the tree text: the anti join on the
+    # order key must sit below the lookup of the time key.
+    anti = next(i for i, line in enumerate(lines) if "LeftAnti" in line)
+    time_lookup = next(i for i, line in enumerate(lines)
+                       if "LeftOuter" in line and "order_datetime" in line)
+    assert anti > time_lookup
