@@ -25,7 +25,7 @@ def _src(spark: SparkSession, source_dir: str) -> Sources:
     return Sources(spark, source_dir)
 
 
-def _warehouse(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _warehouse(spark: SparkSession, source_dir: str) -> M.DerivedTables:
     return M.warehouse_tables(_src(spark, source_dir))
 
 
