@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontaminate, lattice, lines, shards, simhash, toxicity
+from starmart.llm import bpe, decontaminate, lattice, lines, shards, simhash, suffixes, toxicity
 from starmart.plans.load import new_folder
 
 
@@ -73,3 +73,11 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents without the lines that nearly repeat an earlier one."""
     return lines.drop_repeated_lines(_documents(spark, sf_dir))
+
+
+def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 50 bytes or more
+    that an earlier one has."""
+    found = suffixes.removed_spans(_documents(spark, sf_dir))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
