@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 
 LENGTH = 50
 GRAM = 16
-BATCH_BYTES = 16 << 20
-PART_BYTES = 16 << 20
-SORTED_BYTES = 4 << 20  # text per suffix array, unless one name has more
+BATCH_BYTES = 8 << 20
+PART_BYTES = 8 << 20
+SORTED_BYTES = 2 << 20  # text per suffix array, unless one name has more
 CHUNK_BYTES = 1 << 20
 _BYTE = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
 _B = np.uint64(0x9E3779B97F4A7C15)
@@ -208,8 +208,9 @@ def removed_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     def report(group: pa.Table) -> pa.Table:
         b = _Batch(group)
-        pairs = np.unique(np.rec.fromarrays([b.names, b.doc_of]))
-        names = pairs["f0"]
+        order = np.argsort(b.names, kind="stable")  # runs of one name stay in the order of their documents
+        names, doc_of = b.names[order], b.doc_of[order]
+        names = names[np.append(np.ones(min(1, len(names)), bool), (names[1:] != names[:-1]) | (doc_of[1:] != doc_of[:-1]))]
         names = names[np.append(np.ones(min(2, len(names)), bool), names[2:] != names[:-2])]  # twice says that two documents hold it
         own = group.column("batch")[0].as_py()
         found = [(p, own, _pack(names[r])) for p, r in _by_part(names, parts)]
@@ -264,20 +265,32 @@ def removed_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         windows, doc_of, body = column("windows", "u1").astype(np.int64), column("docs", "<i8"), column("body", "u1")
         names = np.concatenate([_unpack(x) for x in group.column("names").to_pylist()])
         sizes = windows + LENGTH - 1
-        begins = np.cumsum(sizes) - sizes
-        order = np.argsort(names, kind="stable")
-        masks = np.zeros(len(names), np.uint64)
+        ends = np.cumsum(sizes)
+
+        # Equal runs are compared once, as the smallest document's; larger ones lose all of it.
+        whole, slot, number = body.tobytes(), {}, np.zeros(len(names), np.int64)
+        for i, (a, b) in enumerate(zip((ends - sizes).tolist(), ends.tolist())):
+            number[i] = slot.setdefault(whole[a:b], len(slot))
+        order = np.lexsort((doc_of, number))
+        firsts = order[np.append(True, number[order[1:]] != number[order[:-1]])]
+        least = doc_of[firsts][number]
+        masks = np.where(doc_of > least, np.uint64(2**64 - 1), np.uint64(0))
+
+        # Only names with different runs are left to sort, in texts of bounded size.
+        order = firsts[np.argsort(names[firsts], kind="stable")]
+        same = names[order[1:]] == names[order[:-1]]
+        order = order[np.append(False, same) | np.append(same, False)]
         ordered, filled = names[order], np.cumsum(sizes[order])
+        found = np.zeros(len(names), np.uint64)
         a = 0
         while a < len(order):
             b = int(np.searchsorted(filled, (filled[a - 1] if a else 0) + SORTED_BYTES))
-            b = max(int(np.searchsorted(ordered, ordered[min(b, len(order) - 1)])), int(np.searchsorted(ordered, ordered[a], "right"))) \
-                if b < len(order) else len(order)
-            chosen = order[a:b]
-            ends = np.cumsum(sizes[chosen])
-            source = np.repeat(begins[chosen] - ends + sizes[chosen], sizes[chosen]) + np.arange(ends[-1])
-            masks[chosen] = _earlier(body[source], ends - sizes[chosen], windows[chosen], doc_of[chosen])
-            a = b
+            b = max(int(np.searchsorted(ordered, ordered[b])), int(np.searchsorted(ordered, ordered[a], "right"))) if b < len(order) else len(order)
+            chosen, a = order[a:b], b
+            stops = np.cumsum(sizes[chosen])
+            source = np.repeat(ends[chosen] - stops, sizes[chosen]) + np.arange(stops[-1])
+            found[chosen] = _earlier(body[source], stops - sizes[chosen], windows[chosen], doc_of[chosen])
+        masks |= found[firsts[number]] * (doc_of == least)
         cuts = np.cumsum([len(x) // 4 for x in group.column("runs").to_pylist()])
         return pa.table([group.column("batch"), group.column("runs"), pa.array([m.tobytes() for m in np.split(masks, cuts[:-1])], pa.binary())],
                         ["batch", "runs", "masks"])
