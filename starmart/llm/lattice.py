@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Words sent to every executor; rarer ones are joined.
-FREQUENT = 200_000
+FREQUENT = 80_000
 #: Words counted in memory before they are handed on.
 HELD_WORDS = 300_000
 END = ""  # the token that ends a document; words are never empty
