@@ -3,14 +3,15 @@
 Lines are compared as sets of character shingles.  A MinHash signature per
 distinct line is cut into bands; lines that agree on a whole band are
 candidates, and the bands are short enough that a pair at the threshold is
-missed about four times in a thousand.  Candidates are verified on the shingles
+missed less than once in a hundred times.  Candidates are verified on the shingles
 themselves, a union-find over the verified links forms components, and the
 first line of each component stays.
 
 Bands that few lines share are compared pair by pair.  In a band that many
-share, every line is compared with one leader, a different one in each band;
-lines unlike their leader meet again under a new one until none is left, so no
-group is gathered in one task or listed in pairs.
+share, every line is compared with one leader, and with the lines that agree
+with it on a second such band.  Where even these are many, lines unlike their
+leader meet again under a new one until none is left, so no large group is
+gathered in one task or listed in pairs.
 
 Only numbers are shuffled: a line is known by a hash of its text, and texts are
 read again for candidates alone.
@@ -29,13 +30,13 @@ from starmart.llm.sizes import small
 from starmart.operators.graph import connected_components
 
 SHINGLE = 9  # characters
-BANDS, ROWS = 14, 5
+BANDS, ROWS = 12, 5
 FEW = 12  # lines that share a band and are compared pair by pair
-_MIX = np.random.default_rng(1).integers(1, 2**32, (BANDS * ROWS, 2), np.uint64).astype(np.uint32) | np.uint32(1)
+_MIX = np.random.default_rng(1).integers(1, 2**32, BANDS * ROWS, np.uint64).astype(np.uint32) | np.uint32(1)
 
 
 def _normal(line: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
+    return F.lower(F.trim(line, F.lit(" \t\r")))
 
 
 def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,10 +44,15 @@ def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     line's begin.  A line shorter than a shingle has one, padded."""
     codes = np.frombuffer("".join(x.ljust(SHINGLE, "\0") for x in lines).encode("utf-32-le", "surrogatepass"), np.uint32)
     lengths = np.array([max(len(x), SHINGLE) for x in lines])
-    h = np.zeros(len(codes) - SHINGLE + 1, np.uint32)
-    for k in range(SHINGLE):
-        h = (h ^ codes[k:k + len(h)]) * np.uint32(0x9E3779B1)
-        h ^= h >> np.uint32(15)
+    base = np.full(1, 0x9E3779B1, np.uint32)
+    one = codes * np.uint32(0x85EBCA6B)
+    h, factor, span = one, base, 1
+    while span * 2 <= SHINGLE:
+        h, factor, span = h[:-span] * factor + h[span:], factor * factor, span * 2
+    for k in range(span, SHINGLE):
+        h = h[:len(one) - k] * base + one[k:]
+    h = (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
+    h ^= h >> np.uint32(13)
     ends = np.cumsum(lengths)
     keep = np.ones(len(codes), bool)
     for k in range(1, SHINGLE):
@@ -58,11 +64,8 @@ def signatures(lines: list[str]) -> np.ndarray:
     """``BANDS`` 64-bit band hashes per line."""
     h, starts = shingle_hashes(lines)
     bands = np.zeros((len(lines), BANDS), np.uint64)
-    for k, (a, b) in enumerate(_MIX):
-        x = h * a
-        x ^= x >> np.uint32(16)
-        x *= b
-        low = np.minimum.reduceat(x, starts[:-1]).astype(np.uint64)
+    for k, factor in enumerate(_MIX):
+        low = np.minimum.reduceat(h * factor, starts[:-1]).astype(np.uint64)
         bands[:, k // ROWS] = (bands[:, k // ROWS] ^ low) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k)
     return bands.view(np.int64)
 
@@ -111,24 +114,45 @@ def _verify(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
 def similar_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Verified links ``src``, ``dst`` between distinct ``line`` numbers of
     ``lines`` (``line``, ``body``; rows may repeat)."""
-    entries = _banded(lines).repartition("key")
-    sizes = entries.groupBy("key").agg(F.count_distinct("line").alias("n")).filter("n > 1")
-    members = entries.join(sizes, "key").distinct().checkpoint(eager=True)
-    ids = members.select("line").distinct()
+    # Most bands belong to one line.  Signatures are cheaper to make twice than to
+    # keep, so the first pass only finds the bands that several lines share.
+    mark = F.shiftrightunsigned("line", 33).cast("int")
+    shared = _banded(lines).groupBy("key").agg(F.min(mark).alias("lo"), F.max(mark).alias("hi")).filter("lo < hi").select("key")
+    entries = _banded(lines).join(small(shared), "key").distinct().checkpoint(eager=True)
+    ids = entries.select("line").distinct()
     bodies = lines.select("line", "body").join(small(ids), "line").groupBy("line").agg(F.first("body").alias("body")).checkpoint(eager=True)
 
-    few = members.filter(F.col("n") <= FEW)
-    pairs = few.select("line", "key").join(few.select(F.col("line").alias("lead"), "key"), "key").filter("line > lead") \
-        .select("line", "lead").distinct()
-    known = _verify(pairs, bodies, threshold)
-    many = members.filter(F.col("n") > FEW).select("line", "key")
-    while many.limit(1).count():
-        rank = F.struct(F.xxhash64("line", "key").alias("h"), F.col("line").alias("lead"))
-        leads = many.groupBy("key").agg(F.min(rank)["lead"].alias("lead"))
-        led = many.join(leads, "key").filter("line <> lead").checkpoint(eager=True)
-        known = known.unionByName(_verify(led.select("line", "lead").distinct(), bodies, threshold))
-        many = led.join(known.filter("not alike"), ["line", "lead"], "left_semi").select("line", "key").checkpoint(eager=True)
-    return known.filter("alike").select(F.col("line").alias("src"), F.col("lead").alias("dst"))
+    few, many = _by_size(entries)
+    # Lines around one common passage crowd a band without being alike.  Lines
+    # alike mostly agree on two such bands, which far fewer lines do.
+    both = many.join(many.select("line", F.col("key").alias("second")), "line").filter("key < second")
+    deeper_few, deeper = _by_size(both.select("line", F.xxhash64("key", "second").alias("key")))
+    pairs = _each_pair(few).unionByName(_each_pair(deeper_few)).unionByName(_led(many).select("line", "lead")).distinct()
+    found = _verify(pairs, bodies, threshold).filter("alike")
+    while deeper.limit(1).count():
+        led = _led(deeper).checkpoint(eager=True)
+        checked = _verify(led.select("line", "lead").distinct(), bodies, threshold)
+        found = found.unionByName(checked.filter("alike"))
+        deeper = led.join(checked.filter("not alike"), ["line", "lead"], "left_semi").select("line", "key").checkpoint(eager=True)
+    return found.select(F.col("line").alias("src"), F.col("lead").alias("dst"))
+
+
+def _by_size(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries of keys that two to ``FEW`` lines share, and of crowded keys."""
+    sizes = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    sized = entries.join(sizes, "key").checkpoint(eager=True)
+    return sized.filter(F.col("n") <= FEW).select("line", "key"), sized.filter(F.col("n") > FEW).select("line", "key")
+
+
+def _each_pair(entries: DataFrame) -> DataFrame:
+    return entries.join(entries.select(F.col("line").alias("lead"), "key"), "key").filter("line > lead").select("line", "lead")
+
+
+def _led(entries: DataFrame) -> DataFrame:
+    """Every line but the leader of its key, with that leader."""
+    rank = F.struct(F.xxhash64("line", "key").alias("h"), F.col("line").alias("lead"))
+    leads = entries.groupBy("key").agg(F.min(rank)["lead"].alias("lead"))
+    return entries.join(leads, "key").filter("line <> lead")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
