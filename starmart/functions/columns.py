@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from starmart.schemas import MISSING_TOKENS, NOT_DEFINED, NOT_INFORMED
 
-TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-HEX32 = r"^[0-9a-f]{32}$"
+TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+HEX32 = r"^[0-9a-f]{32}\z"
 
 
 def _c(col: Column | str) -> Column:

@@ -54,7 +54,7 @@ def anti_join_new_rows(source: DataFrame, target: DataFrame, key: str,
     """Rows of ``source`` whose natural key is not yet in ``target``; NULL
     matches NULL, so a NULL member is inserted once."""
     tk = target_key or key
-    tgt = target.select(F.col(tk).alias("_tk")).distinct()
+    tgt = target.select(F.col(tk).alias("_tk"))
     return source.join(tgt, source[key].eqNullSafe(tgt["_tk"]), "left_anti")
 
 

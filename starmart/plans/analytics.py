@@ -44,9 +44,8 @@ def orders(src: Sources) -> DataFrame:
 
 def order_lines(src: Sources) -> DataFrame:
     """First line per (order_id, order_item_id), for orders that exist."""
-    heads = src["order_headers"].select("order_id").distinct()
-    lines = keep_first(src["order_lines"], ["order_id", "order_item_id"])
-    return lines.join(heads, "order_id", "left_semi")
+    lines = src["order_lines"].join(src["order_headers"].select("order_id"), "order_id", "left_semi")
+    return keep_first(lines, ["order_id", "order_item_id"])
 
 
 def persons(src: Sources) -> DataFrame:
@@ -307,7 +306,7 @@ def _frequent_pairs(src: Sources, min_share: float = 0.0005) -> tuple[DataFrame,
             [], "category_a string, category_b string, orders bigint")
         return empty_pairs, baskets.sparkSession.createDataFrame([], "item string, n bigint"), 0
     bar = max(2, math.ceil(min_share * b))
-    model = FPGrowth(itemsCol="items", minSupport=(bar - 0.5) / b, minConfidence=0.0).fit(baskets)
+    model = FPGrowth(itemsCol="items", minSupport=min(1.0, (bar - 0.5) / b), minConfidence=0.0).fit(baskets)
     sets = model.freqItemsets.filter(F.col("freq") >= bar)
     pairs = sets.filter(F.size("items") == 2).select(
         F.col("items")[0].alias("x"), F.col("items")[1].alias("y"), F.col("freq").alias("orders"))

@@ -170,7 +170,7 @@ def buyer_segments_kmeans(src: Sources, k: int = 5, seed: int = 11) -> DataFrame
     vec = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(x)
     model = KMeans(k=k, seed=seed, maxIter=200, tol=1e-12, featuresCol="features").fit(vec)
     centers = [tuple(float(v) for v in c) for c in model.clusterCenters()]
-    for _ in range(50):
+    while True:  # until the centroids stand still
         assigned = x.withColumn("segment", _nearest(centers))
         means = {r.segment: (r.c1, r.c2, r.c3) for r in assigned.groupBy("segment").agg(
             F.avg("x1").alias("c1"), F.avg("x2").alias("c2"), F.avg("x3").alias("c3")).collect()}

@@ -26,7 +26,7 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
@@ -136,7 +136,7 @@ class Warehouse:
 
     def _check(self, table: str, new: DataFrame) -> None:
         """Run every check on a table's staged rows as one job and raise
-        ``LoadError`` naming up to five offending rows per check."""
+        ``LoadError`` naming the table that lists every offending row."""
         pk, nk = PRIMARY_KEY[table], NATURAL_KEY[table]
 
         def problem(df: DataFrame, check: str, detail) -> DataFrame:
@@ -163,13 +163,14 @@ class Warehouse:
         problems = parts[0]
         for p in parts[1:]:
             problems = problems.unionByName(p)
-        w = Window.partitionBy("check").orderBy("detail")
-        found = problems.withColumn("_n", F.row_number().over(w)).filter("_n <= 5").collect()
+        path = new_folder(self.spark, f"violations-{table}")
+        problems.write.parquet(path)
+        found = self.spark.read.parquet(path).groupBy("check").agg(
+            F.count("*").alias("n"), F.min("detail").alias("detail")).orderBy("check").collect()
         if found:
-            by_check: dict[str, list[str]] = {}
-            for r in found:
-                by_check.setdefault(r.check, []).append(r.detail)
-            raise LoadError(f"{table}: " + " | ".join(f"{c}: {'; '.join(d)}" for c, d in by_check.items()))
+            raise LoadError(f"{table}: " + " | ".join(f"{r.check}: {r.n} rows, such as {r.detail}" for r in found)
+                            + f"; all are listed in {path}")
+        delete_path(self.spark, path)
 
     def _new_rows(self, table: str, enriched: DataFrame, src: Sources) -> DataFrame:
         """Rows of ``table`` whose natural key is not yet stored (NULL equals

@@ -45,7 +45,7 @@ def _ord_column(fmt: str) -> Column:
 def bind_schema(df: DataFrame, schema: T.StructType, name: str = "source",
                 tokens: bool = True) -> DataFrame:
     """Select the declared columns by name, cast them to their declared types
-    and (with ``tokens``) turn missing tokens into NULL in text columns.
+    and turn missing tokens into NULL, in text columns only with ``tokens``.
     Extra columns are dropped; a missing declared column raises
     ``ValueError``."""
     present = set(df.columns)
@@ -64,6 +64,10 @@ def bind_schema(df: DataFrame, schema: T.StructType, name: str = "source",
             if tokens and not isinstance(types[f.name], T.StringType):
                 c = null_tokens(c)
         elif types[f.name] != f.dataType:
+            if isinstance(types[f.name], T.StringType):
+                c = null_tokens(f.name)
+                if isinstance(f.dataType, T.IntegralType):  # exports write 3 as 3.0 beside missing values
+                    c = c.cast("decimal(38,6)")
             c = c.cast(f.dataType)
         cols.append(c.alias(f.name))
     keep = [ORD] if ORD in present else []
