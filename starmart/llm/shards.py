@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.sizes import small
+
 #: Text bytes aimed at per bucket; a task holds a bucket two or three times over.
 BUCKET_BYTES = 32 << 20
 
@@ -61,5 +63,5 @@ def write_shards(docs: DataFrame, path: str, shards: int, key: str = "doc_id", t
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     sizes = written.groupBy("shard", "bucket").agg(F.count("*").alias("n")) \
         .select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
-    return written.join(sizes, ["shard", "bucket"]).select(
+    return written.join(small(sizes), ["shard", "bucket"]).select(  # one row per bucket
         *docs.columns, "shard", (F.col("offset") + F.col("position")).alias("slot"))
