@@ -7,14 +7,13 @@ missed less than once in a hundred times.  Candidates are verified on the shingl
 themselves, a union-find over the verified links forms components, and the
 first line of each component stays.
 
-Bands that few lines share are compared pair by pair.  In a band that many
-share, every line is compared with one leader, and with the lines that agree
-with it on a second such band.  Where even these are many, lines unlike their
-leader meet again under a new one until none is left, so no large group is
-gathered in one task or listed in pairs.
-
-Only numbers are shuffled: a line is known by a hash of its text, and texts are
-read again for candidates alone.
+Bands that few lines share are compared pair by pair.  Lines around one common
+passage crowd a band without being alike, and copies of one line crowd it being
+all alike.  A crowd is compared in blocks of bounded size, where lines that are
+already connected are not compared again, so it gives fewer links than it has
+lines.
+
+A line is known by a hash of its text, and texts move for candidates alone.
 """
 
 from __future__ import annotations
@@ -30,9 +29,11 @@ from starmart.llm.sizes import small
 from starmart.operators.graph import connected_components
 
 SHINGLE = 9  # characters
-BANDS, ROWS = 12, 5
-FEW = 12  # lines that share a band and are compared pair by pair
-_MIX = np.random.default_rng(1).integers(1, 2**32, BANDS * ROWS, np.uint64).astype(np.uint32) | np.uint32(1)
+BANDS, ROWS = 9, 4
+SKETCH = 128  # MinHash values that rule out most pairs of a crowd
+BLOCK = 1_000_000  # characters of a crowd that meet another block in one task
+FEW = 6  # lines that share a band and are compared pair by pair
+_MIX = np.random.default_rng(1).integers(1, 2**32, SKETCH, np.uint64).astype(np.uint32) | np.uint32(1)
 
 
 def _normal(line: Column) -> Column:
@@ -64,7 +65,7 @@ def signatures(lines: list[str]) -> np.ndarray:
     """``BANDS`` 64-bit band hashes per line."""
     h, starts = shingle_hashes(lines)
     bands = np.zeros((len(lines), BANDS), np.uint64)
-    for k, factor in enumerate(_MIX):
+    for k, factor in enumerate(_MIX[:BANDS * ROWS]):
         low = np.minimum.reduceat(h * factor, starts[:-1]).astype(np.uint64)
         bands[:, k // ROWS] = (bands[:, k // ROWS] ^ low) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k)
     return bands.view(np.int64)
@@ -90,9 +91,14 @@ def _banded(lines: DataFrame) -> DataFrame:
     return lines.select("line", "body").mapInArrow(run, "line bigint, key bigint")
 
 
+def _tasks(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def _verify(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
-    """``pairs`` (``line``, ``lead``) with ``alike``: whether the Jaccard
-    similarity of their character shingles reaches ``threshold``."""
+    """The ``pairs`` (``line``, ``lead``) whose character shingles have a Jaccard
+    similarity of at least ``threshold``."""
     def shingles(x: str) -> set[str]:
         return {x[i:i + SHINGLE] for i in range(max(1, len(x) - SHINGLE + 1))}
 
@@ -105,15 +111,59 @@ def _verify(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
                 own = shingles(x)
                 both = len(own & held)
                 alike.append(both >= threshold * (len(own) + len(held) - both))
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(alike, pa.bool_())], ["line", "lead", "alike"])
+            yield b.select(["line", "lead"]).filter(pa.array(alike, pa.bool_()))
 
     texts = pairs.join(bodies, "line").join(bodies.select(F.col("line").alias("lead"), F.col("body").alias("other")), "lead")
-    return texts.select("line", "lead", "body", "other").mapInArrow(run, "line bigint, lead bigint, alike boolean").checkpoint(eager=True)
+    return texts.select("line", "lead", "body", "other").repartition(_tasks(pairs), "lead", "line").sortWithinPartitions("lead").mapInArrow(run, "line bigint, lead bigint").checkpoint(eager=True)
+
+
+def links(lines: list[str], threshold: float) -> list[tuple[int, int]]:
+    """Pairs of places in ``lines`` that connect all lines which are alike,
+    directly or through others: at most one pair fewer than lines.
+
+    Lines already connected are not compared again.  The others are compared on
+    a sketch of MinHash values first, and on their shingles if the sketches agree
+    nearly as often (within three standard deviations) as those of lines alike."""
+    h, starts = shingle_hashes(lines)
+    held = [set(h[a:b].tolist()) for a, b in zip(starts, starts[1:])]
+    sketch = np.stack([np.minimum.reduceat(h * factor, starts[:-1]).astype(np.uint8) for factor in _MIX], 1)
+    least = SKETCH * threshold - 3 * (SKETCH * threshold * (1 - threshold)) ** 0.5
+    group, found = np.arange(len(lines)), []
+    for i in range(len(lines) - 1):
+        apart = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
+        for k in apart[(sketch[apart] == sketch[i]).sum(1) >= least]:
+            if group[k] != group[i]:
+                both = len(held[i] & held[k])
+                if both >= threshold * (len(held[i]) + len(held[k]) - both):
+                    found.append((i, k))
+                    group[group == group[k]] = group[i]
+    return found
+
+
+def _crowd_links(entries: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
+    """Pairs that connect the lines alike within each crowded ``key``.
+
+    A crowd beyond ``BLOCK`` characters is cut into blocks, and every two blocks
+    meet in a task of their own."""
+    def run(table: pa.Table) -> pa.Table:
+        ids = table.column("line").to_numpy()
+        found = np.array(links(table.column("body").to_pylist(), threshold), np.int64).reshape(-1, 2)
+        return pa.table({"line": ids[found[:, 0]], "lead": ids[found[:, 1]]})
+
+    texts = entries.join(bodies, "line")
+    blocks = texts.groupBy("key").agg(F.ceil(F.sum(F.char_length("body") + 500) / BLOCK).alias("blocks"))
+    own, other = F.pmod(F.xxhash64("line"), "blocks"), F.col("other")
+    met = texts.join(blocks, "key").withColumn("own", own) \
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("own <> other or blocks = 1")
+    # Few bytes, much work: a stated number of partitions keeps Spark from joining them into one task.
+    return met.select("line", "body", "key", F.least("own", other).alias("a"), F.greatest("own", other).alias("b")) \
+        .repartition(_tasks(entries), "key", "a", "b").groupBy("key", "a", "b").applyInArrow(run, "line bigint, lead bigint")
 
 
 def similar_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Verified links ``src``, ``dst`` between distinct ``line`` numbers of
-    ``lines`` (``line``, ``body``; rows may repeat)."""
+    ``lines`` (``line``, ``body``; rows may repeat), enough to connect all
+    lines that are alike."""
     # Most bands belong to one line.  Signatures are cheaper to make twice than to
     # keep, so the first pass only finds the bands that several lines share.
     mark = F.shiftrightunsigned("line", 33).cast("int")
@@ -122,37 +172,11 @@ def similar_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     ids = entries.select("line").distinct()
     bodies = lines.select("line", "body").join(small(ids), "line").groupBy("line").agg(F.first("body").alias("body")).checkpoint(eager=True)
 
-    few, many = _by_size(entries)
-    # Lines around one common passage crowd a band without being alike.  Lines
-    # alike mostly agree on two such bands, which far fewer lines do.
-    both = many.join(many.select("line", F.col("key").alias("second")), "line").filter("key < second")
-    deeper_few, deeper = _by_size(both.select("line", F.xxhash64("key", "second").alias("key")))
-    pairs = _each_pair(few).unionByName(_each_pair(deeper_few)).unionByName(_led(many).select("line", "lead")).distinct()
-    found = _verify(pairs, bodies, threshold).filter("alike")
-    while deeper.limit(1).count():
-        led = _led(deeper).checkpoint(eager=True)
-        checked = _verify(led.select("line", "lead").distinct(), bodies, threshold)
-        found = found.unionByName(checked.filter("alike"))
-        deeper = led.join(checked.filter("not alike"), ["line", "lead"], "left_semi").select("line", "key").checkpoint(eager=True)
-    return found.select(F.col("line").alias("src"), F.col("lead").alias("dst"))
-
-
-def _by_size(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Entries of keys that two to ``FEW`` lines share, and of crowded keys."""
-    sizes = entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
-    sized = entries.join(sizes, "key").checkpoint(eager=True)
-    return sized.filter(F.col("n") <= FEW).select("line", "key"), sized.filter(F.col("n") > FEW).select("line", "key")
-
-
-def _each_pair(entries: DataFrame) -> DataFrame:
-    return entries.join(entries.select(F.col("line").alias("lead"), "key"), "key").filter("line > lead").select("line", "lead")
-
-
-def _led(entries: DataFrame) -> DataFrame:
-    """Every line but the leader of its key, with that leader."""
-    rank = F.struct(F.xxhash64("line", "key").alias("h"), F.col("line").alias("lead"))
-    leads = entries.groupBy("key").agg(F.min(rank)["lead"].alias("lead"))
-    return entries.join(leads, "key").filter("line <> lead")
+    sized = entries.join(entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key").checkpoint(eager=True)
+    few = sized.filter(F.col("n") <= FEW)
+    pairs = few.join(few.select(F.col("line").alias("lead"), "key"), "key").filter("line > lead").select("line", "lead")
+    crowds = _crowd_links(sized.filter(F.col("n") > FEW).select("line", "key"), bodies, threshold)
+    return _verify(pairs.unionByName(crowds).distinct(), bodies, threshold).toDF("src", "dst")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
