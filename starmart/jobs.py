@@ -18,6 +18,7 @@ from starmart.plans import load as L
 from starmart.plans import model as M
 from starmart.plans import quality as Q
 from starmart.plans import reports as R
+from starmart.sources import exports
 from starmart.sources.raw import Sources
 
 
@@ -64,8 +65,10 @@ def dim_payment_method(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_order(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Order fact of a load into an empty warehouse."""
-    return _warehouse(spark, source_dir)["fact_order"]
+    """Order fact of a load into an empty warehouse; a product missing from the
+    catalogue fails the job."""
+    tables = _warehouse(spark, source_dir)
+    return M.require_products(tables["fact_order"], tables["dim_product"])
 
 
 # -- sales reports ------------------------------------------------------------
@@ -142,6 +145,36 @@ def warehouse_sql(spark: SparkSession, source_dir: str, sql_text: str = DEFAULT_
     return R.warehouse_sql(spark, _warehouse(spark, source_dir), sql_text)
 
 
+# Default query for ``stored_warehouse_sql``: sales by all five subjects at once.
+SALES_BY_ALL_SUBJECTS_SQL = """
+SELECT t.order_year, c.customer_state, p.product_category, m.payment_method, s.order_status,
+       count(*) AS order_count, CAST(sum(f.payment_value) AS DECIMAL(20,2)) AS revenue,
+       CAST(avg(CASE WHEN f.score <> -1 THEN f.score END) AS DOUBLE) AS avg_score
+FROM fact_order f
+LEFT JOIN dim_time t ON f.order_time_id = t.order_time_id
+LEFT JOIN dim_customer c ON f.order_customer_id = c.customer_id
+LEFT JOIN dim_product p ON f.order_product_id = p.product_id
+LEFT JOIN dim_payment_method m ON f.order_payment_method_id = m.payment_method_id
+LEFT JOIN dim_order_status s ON f.order_status_id = s.status_id
+GROUP BY ALL
+"""
+
+
+def stored_warehouse_sql(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                         sql_text: str = SALES_BY_ALL_SUBJECTS_SQL) -> DataFrame:
+    """Load the sources into ``warehouse_dir`` (by default a new one), then run
+    SQL over the stored tables.  To query a warehouse that is already loaded,
+    use ``query_warehouse``."""
+    root = warehouse_dir or L.new_folder(spark, "warehouse")
+    L.Warehouse(spark, root).load(_src(spark, source_dir))
+    return query_warehouse(spark, root, sql_text)
+
+
+def query_warehouse(spark: SparkSession, warehouse_dir: str, sql_text: str) -> DataFrame:
+    """Run SQL over the six tables stored in ``warehouse_dir``."""
+    return R.warehouse_sql(spark, L.Warehouse(spark, warehouse_dir).tables(), sql_text)
+
+
 # -- loading --------------------------------------------------------------------
 
 def load_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -179,6 +212,13 @@ def scan_review_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.scan_review_documents(_src(spark, source_dir).raw("order_reviews"))
 
 
+def import_review_export(spark: SparkSession, source_dir: str, reject_dir: str | None = None) -> DataFrame:
+    """Reviews of an older export with their typed values unwrapped; unreadable
+    lines go to a reject table."""
+    return exports.import_review_export(spark.read.parquet(f"{source_dir}/review_export.parquet"),
+                                        reject_dir or L.new_folder(spark, "rejected-reviews"))
+
+
 def missing_value_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """NULLs, missing tokens and blank values per source column."""
     return Q.missing_value_profile(_src(spark, source_dir))

@@ -208,9 +208,11 @@ def fact_rows_direct(enriched: DataFrame, strict: bool = True,
     """Fact rows for a load into an empty target: generated keys hash the
     natural values (exactly the keys the dimensions of that load hold), so no
     lookup join is needed.  ``with_values`` also keeps the natural values of
-    the value dimensions (see ``VALUE_DIMENSIONS``) under ``_value_<table>``."""
+    the value dimensions (see ``VALUE_DIMENSIONS``) under ``_value_<table>``
+    and the customer's place under ``_value_<column>``."""
     canon = C.canonical_uuid_strict if strict else (lambda c, _w: C.canonical_uuid(c))
     values = [F.col(c).alias(_value_column(t)) for t, c in VALUE_DIMENSIONS.items()] \
+        + [F.when(F.col("customer_id").isNotNull(), F.col(c)).alias(_value_column(c)) for c in CUSTOMER_PLACE] \
         if with_values else []
     return enriched.select(
         canon(F.col("order_id"), "order_id").alias("order_id"),
@@ -225,6 +227,17 @@ def fact_rows_direct(enriched: DataFrame, strict: bool = True,
     )
 
 
+def require_products(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """``fact`` unchanged; raises, naming the product, if a row's product is not
+    in the catalogue ``products``."""
+    known = products.select(F.col("product_id").alias("_known"))
+    missing = F.col("order_product_id").isNotNull() & F.col("_known").isNull()
+    error = F.raise_error(F.concat(F.lit("product missing from the catalogue: "), F.col("order_product_id")))
+    return fact.join(known, F.col("order_product_id") == F.col("_known"), "left") \
+        .withColumn("order_product_id", F.when(missing, error.cast("string")).otherwise(F.col("order_product_id"))) \
+        .select(fact.columns)
+
+
 def narrow_to_schema(df: DataFrame, table: str, keep: Sequence[str] = ()) -> DataFrame:
     """Cast each column to the declared warehouse type (money to
     decimal(10,2), counts to smallint); ANSI mode makes overflow raise.
@@ -233,14 +246,20 @@ def narrow_to_schema(df: DataFrame, table: str, keep: Sequence[str] = ()) -> Dat
                        for f in WAREHOUSE[table].fields], *keep)
 
 
+# Columns of the customer dimension that the order row itself holds.
+CUSTOMER_PLACE = ("customer_city", "customer_state")
+
 # Dimensions whose generated key hashes one natural value of the order row,
 # with the enriched column holding that value.
 VALUE_DIMENSIONS = {"dim_time": "order_datetime", "dim_order_status": "order_status",
                     "dim_payment_method": "payment_method"}
 
 
-def _value_column(table: str) -> str:
-    return f"_value_{table}"
+def _value_column(name: str) -> str:
+    return f"_value_{name}"
+
+
+CARRIED = [_value_column(n) for n in (*VALUE_DIMENSIONS, *CUSTOMER_PLACE)]
 
 
 class DerivedTables(dict):
@@ -250,7 +269,7 @@ class DerivedTables(dict):
     Every member of a value dimension (time, status, payment method) is a
     function of one value of the order row, and the fact's key for it hashes
     that same value, so the member a fact row points at can be computed from
-    the row itself.  ``fact_with`` returns the fact with those members'
+    the row itself.  The customer's city and state are on the row as well.  ``fact_with`` returns the fact with those members'
     columns without joining back: the time dimension has about as many
     members as there are orders, and a join to it would shuffle the fact and
     the dimension again for every report."""
@@ -267,9 +286,11 @@ class DerivedTables(dict):
         for d in dims:
             if d in VALUE_DIMENSIONS:
                 f = f.select("*", *_member_columns_as_stored(d, F.col(_value_column(d))))
+            elif d == "dim_customer":
+                f = f.select("*", *[F.col(_value_column(c)).alias(c) for c in CUSTOMER_PLACE])
             else:
                 f = join(f, d)
-        return f.drop(*[_value_column(t) for t in VALUE_DIMENSIONS])
+        return f.drop(*CARRIED)
 
 
 def _member_columns_as_stored(table: str, value: Column) -> list[Column]:
@@ -290,6 +311,5 @@ def warehouse_tables(src: Sources, strict: bool = True) -> DerivedTables:
         "fact_order": fact,
     }
     narrowed = {t: narrow_to_schema(df, t) for t, df in tables.items()}
-    fact_with_values = narrow_to_schema(fact, "fact_order",
-                                        keep=[_value_column(t) for t in VALUE_DIMENSIONS])
+    fact_with_values = narrow_to_schema(fact, "fact_order", keep=CARRIED)
     return DerivedTables(narrowed, fact_with_values)
