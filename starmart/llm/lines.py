@@ -161,9 +161,9 @@ def _crowd_links(entries: DataFrame, bodies: DataFrame, threshold: float) -> Dat
 
 
 def similar_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Verified links ``src``, ``dst`` between distinct ``line`` numbers of
-    ``lines`` (``line``, ``body``; rows may repeat), enough to connect all
-    lines that are alike."""
+    """Verified links ``src``, ``dst`` between the ``line`` numbers of ``lines``
+    (``line``, a 64-bit hash of the text, and the text, ``body``; rows may
+    repeat), enough to connect all lines that are alike."""
     # Most bands belong to one line.  Signatures are cheaper to make twice than to
     # keep, so the first pass only finds the bands that several lines share.
     mark = F.shiftrightunsigned("line", 33).cast("int")

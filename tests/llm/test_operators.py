@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from starmart.llm import bpe, chat, decontaminate, imatch, lattice, lines, shards, simhash, suffixes, toxicity
+from starmart.operators.graph import connected_components
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 SCHEMA = "doc_id long, text string, lang string, ids string, toxicity string, shard string, lines_removed string, spans string"
@@ -108,6 +109,25 @@ def test_repeated_lines_go_and_the_first_stays(spark, docs, empty, texts):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_crowds_around_one_passage_link_as_brute_force_does(spark, monkeypatch):
+    """Lines that share most of their text, compared in many small blocks."""
+    monkeypatch.setattr(lines, "BLOCK", 10_000)
+    rng = random.Random(3)
+    passage = words(rng, 40)
+    made = [passage + " " + words(rng, k % 12) for k in range(60)]
+    made += [made[k][:-3] + "xyz" for k in range(0, 60, 4)]
+    sets = [{x[i:i + lines.SHINGLE] for i in range(len(x) - lines.SHINGLE + 1)} for x in made]
+    group = list(range(len(made)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if len(a & sets[j]) >= 0.8 * len(a | sets[j]) and group[i] != group[j]:
+                group = [group[j] if g == group[i] else g for g in group]
+    rows = spark.createDataFrame([(t,) for t in made], "body string").selectExpr("xxhash64(body) line", "body")
+    component = {r.node: r.component for r in connected_components(lines.similar_lines(rows)).collect()}
+    got = [component.get(r.line, r.line) for r in rows.collect()]
+    assert [got.index(g) for g in got] == [group.index(g) for g in group]
+
+
 def test_benchmark_items_inside_documents(spark, docs, empty, texts):
     items = spark.createDataFrame([(7, texts[7]), (8, texts[7].upper() + "!"), (9, None), (10, ""), (11, words(random.Random(77), 20))], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontaminate.contained_items(docs, items).collect()}
