@@ -109,6 +109,13 @@ def test_repeated_lines_go_and_the_first_stays(spark, docs, empty, texts):
     assert lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_lines_that_differ_in_inner_white_space_repeat(spark):
+    line = words(random.Random(21), 40)
+    rows = [(0, line), (1, line.replace(" ", "  ")), (2, line.replace(" ", "\t ")), (3, line.replace(" ", ""))]
+    got = {r.doc_id: r.text for r in lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: line, 1: "", 2: "", 3: rows[3][1]}
+
+
 def test_crowds_around_one_passage_link_as_brute_force_does(spark, monkeypatch):
     """Lines that share most of their text, compared in many small blocks."""
     monkeypatch.setattr(lines, "BLOCK", 10_000)
