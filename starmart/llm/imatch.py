@@ -1,12 +1,14 @@
 """I-Match document fingerprints over randomised lexicon subsets.
 
 Terms that occur in almost every document or in hardly any say little about
-whether two texts are the same, so only terms within a band of document
-frequency (that is, of inverse document frequency) form the lexicon.  Each
-subset keeps a random share of it.  A document's hash for a subset covers its
-distinct terms there in sorted order: one changed word changes the hashes of
-the few subsets that hold it, and the share of equal hashes tells how alike
-two documents are.
+whether two texts are the same, so most subsets keep a random share of the
+terms within a band of document frequency (that is, of inverse document
+frequency).  Near copies of one text that make up more of the corpus than the
+band allows have lifted all their terms above it, so the other subsets draw on
+the frequent terms as well.  A document's hash for a subset covers its distinct
+terms there in sorted order: one changed word changes the hashes of the few
+subsets that hold it, and the share of equal hashes tells how alike two
+documents are.
 
 The lexicon is sent to every executor.  Its size has a bound that does not
 grow with the number of documents: terms in at least a share ``low`` of them
@@ -16,16 +18,19 @@ are at most the mean number of distinct terms per document divided by ``low``.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Share of documents that holds a term of the lexicon.
+#: Share of documents that holds a term of the band.
 LOW, HIGH = 0.002, 0.05
-SUBSETS, ONE_IN = 32, 64
+#: Each subset keeps one in so many terms: of the band, or of all from ``LOW`` up.
+OF_BAND = [64] * 32
+OF_ALL = [16 << k % 4 for k in range(16)]
+SUBSETS = len(OF_BAND) + len(OF_ALL)
 DIGITS = 6  # hex digits of a subset's hash
 EMPTY = "-" * DIGITS  # a subset without a term of the document
 HELD_TERMS = 500_000
@@ -38,9 +43,10 @@ def terms(text: bytes) -> set[bytes]:
 
 
 def lexicon(docs: DataFrame, text_col: str = "text", low: float = LOW, high: float = HIGH) -> dict[bytes, int]:
-    """Terms in the band of document frequency, each with a bit per subset that
-    keeps it.  All rows count; a NULL text has no terms.  A term has to occur
-    in two documents at least."""
+    """Terms in at least a share ``low`` of the documents, each with a bit per
+    subset that keeps it; those in more than ``high`` are above the band.  All
+    rows count; a NULL text has no terms.  A term has to occur in two documents
+    at least."""
     rows = docs.select(F.col(text_col).cast("binary").alias("body"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,13 +64,15 @@ def lexicon(docs: DataFrame, text_col: str = "text", low: float = LOW, high: flo
         yield held()
 
     n = docs.count()
-    band = rows.mapInArrow(run, "term binary, n bigint").groupBy("term").agg(F.sum("n").alias("n")) \
-        .filter(F.col("n").between(max(2.0, low * n), high * n))
-    return {bytes(r.term): _subsets(bytes(r.term)) for r in band.select("term").collect()}
+    usable = rows.mapInArrow(run, "term binary, n bigint").groupBy("term").agg(F.sum("n").alias("n")) \
+        .filter(F.col("n") >= max(2.0, low * n))
+    return {bytes(r.term): subsets(bytes(r.term), r.above) for r in usable.select("term", (F.col("n") > high * n).alias("above")).collect()}
 
 
-def _subsets(term: bytes) -> int:
-    return sum(1 << k for k in range(SUBSETS) if xxhash.xxh64_intdigest(term, k) % ONE_IN == 0)
+def subsets(term: bytes, above: bool = False) -> int:
+    """A bit per subset that keeps ``term``; ``above`` says that it is above the band."""
+    return sum(1 << k for k, one_in in enumerate(OF_BAND + OF_ALL)
+               if (k >= len(OF_BAND) or not above) and xxhash.xxh64_intdigest(term, k) % one_in == 0)
 
 
 def fingerprint(text: bytes, kept: dict[bytes, int]) -> str:
@@ -105,9 +113,10 @@ def fingerprints(docs: DataFrame, kept: dict[bytes, int], columns: dict[str, str
 def likeness(a: str, b: str) -> Column:
     """Share of equal hashes (0 to 1) among the subsets in which either
     fingerprint has a term."""
-    def part(c: str, i: int) -> Column:
-        return F.substring(c, i * DIGITS + 1, DIGITS)
+    def count(test: Callable[[Column, Column], Column]) -> Column:
+        places = F.array(*[F.lit(i * DIGITS + 1) for i in range(SUBSETS)])
+        return F.size(F.filter(places, lambda i: test(F.col(a).substr(i, F.lit(DIGITS)), F.col(b).substr(i, F.lit(DIGITS)))))
 
-    equal = sum((((part(a, i) == part(b, i)) & (part(a, i) != EMPTY)).cast("int") for i in range(SUBSETS)), F.lit(0))
-    used = sum((((part(a, i) != EMPTY) | (part(b, i) != EMPTY)).cast("int") for i in range(SUBSETS)), F.lit(0))
+    equal = count(lambda x, y: (x == y) & (x != EMPTY))
+    used = count(lambda x, y: (x != EMPTY) | (y != EMPTY))
     return equal / F.greatest(used, F.lit(1))

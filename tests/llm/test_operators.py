@@ -207,3 +207,16 @@ def test_imatch_likeness(docs, empty, texts):
     got = {r.doc_id: r.fp for r in imatch.fingerprints(docs.select("doc_id", "text"), kept, {"text": "fp"}).collect()}
     assert got[4] == got[5] and got[0] == got[1] and got[4] != got[12]
     assert imatch.fingerprints(empty.select("doc_id", "text"), imatch.lexicon(empty), {"text": "fp"}).count() == 0
+
+
+def test_imatch_near_copies_that_are_a_third_of_all_texts(spark):
+    rng = random.Random(8)
+    base = [f"w{rng.randrange(4000)}" for _ in range(300)]
+    made = [" ".join([*base[:k * 9], f"changed{k}", *base[k * 9 + 1:]]) for k in range(30)]
+    made += [" ".join(f"w{rng.randrange(4000)}" for _ in range(200)) for _ in range(60)]
+    df = spark.createDataFrame(list(enumerate(made)), "id long, text string")
+    found = imatch.fingerprints(df, imatch.lexicon(df), {"text": "fp"}).localCheckpoint()
+    following = found.select((F.col("id") - 1).alias("id"), F.col("fp").alias("other"))
+    near = {r.id: r.near for r in found.join(following, "id").select("id", imatch.likeness("fp", "other").alias("near")).collect()}
+    assert min(near[i] for i in range(29)) > 0.5
+    assert max(near[i] for i in range(29, 89)) < 0.2
