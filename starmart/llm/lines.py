@@ -7,11 +7,9 @@ missed less than once in a hundred times.  Candidates are verified on the shingl
 themselves, a union-find over the verified links forms components, and the
 first line of each component stays.
 
-Bands that few lines share are compared pair by pair.  Lines around one common
-passage crowd a band without being alike, and copies of one line crowd it being
-all alike.  A crowd is compared in blocks of bounded size, where lines that are
-already connected are not compared again, so it gives fewer links than it has
-lines.
+Lines around one common passage crowd a band without being alike, and copies of
+one line crowd it being all alike.  In a crowd, lines that are already connected
+are not compared again, so it gives fewer links than it has lines.
 
 A line is known by a hash of its text, and texts move for candidates alone.
 """
@@ -26,46 +24,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.sizes import small
+from starmart.operators.crowds import MIX, candidates, shingle_hashes, tasks
 from starmart.operators.graph import connected_components
 
 SHINGLE = 9  # characters
 BANDS, ROWS = 9, 4
-SKETCH = 128  # MinHash values that rule out most pairs of a crowd
 BLOCK = 1_000_000  # characters of a crowd that meet another block in one task
-FEW = 6  # lines that share a band and are compared pair by pair
-_MIX = np.random.default_rng(1).integers(1, 2**32, SKETCH, np.uint64).astype(np.uint32) | np.uint32(1)
 
 
 def _normal(line: Column) -> Column:
     return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
 
 
-def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit hashes of the character shingles of all lines, and where each
-    line's begin.  A line shorter than a shingle has one, padded."""
-    codes = np.frombuffer("".join(x.ljust(SHINGLE, "\0") for x in lines).encode("utf-32-le", "surrogatepass"), np.uint32)
-    lengths = np.array([max(len(x), SHINGLE) for x in lines])
-    base = np.full(1, 0x9E3779B1, np.uint32)
-    one = codes * np.uint32(0x85EBCA6B)
-    h, factor, span = one, base, 1
-    while span * 2 <= SHINGLE:
-        h, factor, span = h[:-span] * factor + h[span:], factor * factor, span * 2
-    for k in range(span, SHINGLE):
-        h = h[:len(one) - k] * base + one[k:]
-    h = (h ^ (h >> np.uint32(15))) * np.uint32(0x2C1B3C6D)
-    h ^= h >> np.uint32(13)
-    ends = np.cumsum(lengths)
-    keep = np.ones(len(codes), bool)
-    for k in range(1, SHINGLE):
-        keep[ends - k] = False
-    return h[keep[:len(h)]], np.append(0, np.cumsum(lengths - SHINGLE + 1))
-
-
 def signatures(lines: list[str]) -> np.ndarray:
     """``BANDS`` 64-bit band hashes per line."""
-    h, starts = shingle_hashes(lines)
+    h, starts = shingle_hashes(lines, SHINGLE)
     bands = np.zeros((len(lines), BANDS), np.uint64)
-    for k, factor in enumerate(_MIX[:BANDS * ROWS]):
+    for k, factor in enumerate(MIX[:BANDS * ROWS]):
         low = np.minimum.reduceat(h * factor, starts[:-1]).astype(np.uint64)
         bands[:, k // ROWS] = (bands[:, k // ROWS] ^ low) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k)
     return bands.view(np.int64)
@@ -91,11 +66,6 @@ def _banded(lines: DataFrame) -> DataFrame:
     return lines.select("line", "body").mapInArrow(run, "line bigint, key bigint")
 
 
-def _tasks(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def _verify(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
     """The ``pairs`` (``line``, ``lead``) whose character shingles have a Jaccard
     similarity of at least ``threshold``."""
@@ -114,50 +84,7 @@ def _verify(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
             yield b.select(["line", "lead"]).filter(pa.array(alike, pa.bool_()))
 
     texts = pairs.join(bodies, "line").join(bodies.select(F.col("line").alias("lead"), F.col("body").alias("other")), "lead")
-    return texts.select("line", "lead", "body", "other").repartition(_tasks(pairs), "lead", "line").sortWithinPartitions("lead").mapInArrow(run, "line bigint, lead bigint").checkpoint(eager=True)
-
-
-def links(lines: list[str], threshold: float) -> list[tuple[int, int]]:
-    """Pairs of places in ``lines`` that connect all lines which are alike,
-    directly or through others: at most one pair fewer than lines.
-
-    Lines already connected are not compared again.  The others are compared on
-    a sketch of MinHash values first, and on their shingles if the sketches agree
-    nearly as often (within three standard deviations) as those of lines alike."""
-    h, starts = shingle_hashes(lines)
-    held = [set(h[a:b].tolist()) for a, b in zip(starts, starts[1:])]
-    sketch = np.stack([np.minimum.reduceat(h * factor, starts[:-1]).astype(np.uint8) for factor in _MIX], 1)
-    least = SKETCH * threshold - 3 * (SKETCH * threshold * (1 - threshold)) ** 0.5
-    group, found = np.arange(len(lines)), []
-    for i in range(len(lines) - 1):
-        apart = i + 1 + np.flatnonzero(group[i + 1:] != group[i])
-        for k in apart[(sketch[apart] == sketch[i]).sum(1) >= least]:
-            if group[k] != group[i]:
-                both = len(held[i] & held[k])
-                if both >= threshold * (len(held[i]) + len(held[k]) - both):
-                    found.append((i, k))
-                    group[group == group[k]] = group[i]
-    return found
-
-
-def _crowd_links(entries: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that connect the lines alike within each crowded ``key``.
-
-    A crowd beyond ``BLOCK`` characters is cut into blocks, and every two blocks
-    meet in a task of their own."""
-    def run(table: pa.Table) -> pa.Table:
-        ids = table.column("line").to_numpy()
-        found = np.array(links(table.column("body").to_pylist(), threshold), np.int64).reshape(-1, 2)
-        return pa.table({"line": ids[found[:, 0]], "lead": ids[found[:, 1]]})
-
-    texts = entries.join(bodies, "line")
-    blocks = texts.groupBy("key").agg(F.ceil(F.sum(F.char_length("body") + 500) / BLOCK).alias("blocks"))
-    own, other = F.pmod(F.xxhash64("line"), "blocks"), F.col("other")
-    met = texts.join(blocks, "key").withColumn("own", own) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).filter("own <> other or blocks = 1")
-    # Few bytes, much work: a stated number of partitions keeps Spark from joining them into one task.
-    return met.select("line", "body", "key", F.least("own", other).alias("a"), F.greatest("own", other).alias("b")) \
-        .repartition(_tasks(entries), "key", "a", "b").groupBy("key", "a", "b").applyInArrow(run, "line bigint, lead bigint")
+    return texts.select("line", "lead", "body", "other").repartition(tasks(pairs), "lead", "line").sortWithinPartitions("lead").mapInArrow(run, "line bigint, lead bigint").checkpoint(eager=True)
 
 
 def similar_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -172,11 +99,8 @@ def similar_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
     ids = entries.select("line").distinct()
     bodies = lines.select("line", "body").join(small(ids), "line").groupBy("line").agg(F.first("body").alias("body")).checkpoint(eager=True)
 
-    sized = entries.join(entries.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1"), "key").checkpoint(eager=True)
-    few = sized.filter(F.col("n") <= FEW)
-    pairs = few.join(few.select(F.col("line").alias("lead"), "key"), "key").filter("line > lead").select("line", "lead")
-    crowds = _crowd_links(sized.filter(F.col("n") > FEW).select("line", "key"), bodies, threshold)
-    return _verify(pairs.unionByName(crowds).distinct(), bodies, threshold).toDF("src", "dst")
+    pairs = candidates(entries.withColumnRenamed("line", "id"), bodies.withColumnRenamed("line", "id"), threshold, SHINGLE, BLOCK)
+    return _verify(pairs.toDF("line", "lead"), bodies, threshold).toDF("src", "dst")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
