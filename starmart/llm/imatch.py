@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 #: Share of documents that holds a term of the band.
 LOW, HIGH = 0.002, 0.05
 #: Each subset keeps one in so many terms: of the band, or of all from ``LOW`` up.
-OF_BAND = [64] * 32
+#: Shares differ, so that short and long texts have subsets with one or two terms.
+OF_BAND = [16 << k % 10 for k in range(64)]
 OF_ALL = [16 << k % 4 for k in range(16)]
 SUBSETS = len(OF_BAND) + len(OF_ALL)
 DIGITS = 6  # hex digits of a subset's hash

@@ -220,3 +220,16 @@ def test_imatch_near_copies_that_are_a_third_of_all_texts(spark):
     near = {r.id: r.near for r in found.join(following, "id").select("id", imatch.likeness("fp", "other").alias("near")).collect()}
     assert min(near[i] for i in range(29)) > 0.5
     assert max(near[i] for i in range(29, 89)) < 0.2
+
+
+@pytest.mark.parametrize("size", [100, 400, 2000, 5000])
+def test_imatch_half_edited_texts_of_any_length_stay_alike(size):
+    rng = random.Random(size)
+    kept = {b"w%d" % i: imatch.subsets(b"w%d" % i) for i in range(20_000)}
+    alike = 0
+    for _ in range(20):
+        made = [b"w%d" % rng.randrange(20_000) for _ in range(size * 3 // 2)]
+        a, b = (imatch.fingerprint(b" ".join(x), kept) for x in (made[:size], made[:size // 2] + made[size:]))
+        places = range(0, len(a), imatch.DIGITS)
+        alike += any(a[i:i + imatch.DIGITS] == b[i:i + imatch.DIGITS] != imatch.EMPTY for i in places)
+    assert alike >= 16
