@@ -17,7 +17,10 @@ text is a sequence of short runs of windows with one name:
    run once per batch, and sorted where runs of one name meet;
 3. what was found returns to the batches, which cut the texts.
 
-Memory is bounded by the size of a batch and of a part, both set in bytes.
+A phrase that many documents continue differently gives one name to very many
+different runs.  Such runs are split into their windows, each dealt out by a hash
+of all its bytes: equal windows still meet, and no group grows with the corpus.
+So memory is bounded by the size of a batch and of a part, both set in bytes.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +39,7 @@ BATCH_BYTES = 8 << 20
 PART_BYTES = 8 << 20
 SORTED_BYTES = 2 << 20  # text per suffix array, unless one name has more
 CHUNK_BYTES = 1 << 20
+FEW = 16  # different runs of one name in a batch that are not counted
 _BYTE = np.random.default_rng(3).integers(1, 2**63, 256, np.uint64)
 _B = np.uint64(0x9E3779B97F4A7C15)
 
@@ -188,6 +193,30 @@ class _Batch:
         self.doc_of = self.docs[np.searchsorted(self.ends, self.starts, "right")]
 
 
+    def crowded(self) -> tuple[np.ndarray, np.ndarray]:
+        """Names with more than ``FEW`` different runs, and how many.  Runs with the
+        same length and the same bytes at both ends count as equal."""
+        names, counts = np.unique(self.names, return_counts=True)
+        names = names[counts > FEW]
+        if not len(names):
+            return names, np.zeros(0, "<i4")
+        runs = np.flatnonzero(names[np.minimum(np.searchsorted(names, self.names), len(names) - 1)] == self.names)
+        start, sign = self.starts[runs], self.windows[runs].astype(np.uint64)
+        for k in range(8):
+            for at in (start + k, start + self.windows[runs] + LENGTH - 2 - k):
+                sign = sign * _B + _BYTE[self.text[at]]
+        order = np.lexsort((sign, self.names[runs]))
+        own, sign = self.names[runs][order], sign[order]
+        own = own[np.append(True, (own[1:] != own[:-1]) | (sign[1:] != sign[:-1]))]
+        names, counts = np.unique(own, return_counts=True)
+        return names[counts > FEW], counts[counts > FEW].astype("<i4")
+
+
+def _masks(firsts: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Bits of ``windows`` windows (1 to 64) from number ``firsts`` on."""
+    return (np.uint64(2**64 - 1) >> (64 - windows).astype(np.uint64)) << firsts.astype(np.uint64)
+
+
 def _by_part(names: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     part = (names % np.uint64(parts)).astype(np.int64)
     order = np.argsort(part, kind="stable")
@@ -213,56 +242,75 @@ def removed_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         names = names[np.append(np.ones(min(1, len(names)), bool), (names[1:] != names[:-1]) | (doc_of[1:] != doc_of[:-1]))]
         names = names[np.append(np.ones(min(2, len(names)), bool), names[2:] != names[:-2])]  # twice says that two documents hold it
         own = group.column("batch")[0].as_py()
-        found = [(p, own, _pack(names[r])) for p, r in _by_part(names, parts)]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*found) if found else ([], [], []), (pa.int32(), pa.int32(), pa.binary()))],
-                        ["part", "batch", "names"])
+        crowded, runs = b.crowded()
+        part = crowded % np.uint64(parts)
+        found = [(p, own, _pack(names[r]), _pack(crowded[part == p]), runs[part == p].tobytes()) for p, r in _by_part(names, parts)]
+        kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary())
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*found) if found else [[]] * 5, kinds)],
+                        ["part", "batch", "names", "crowded", "runs"])
 
     def compare(group: pa.Table) -> pa.Table:
         held = [_unpack(x) for x in group.column("names").to_pylist()]
         names, counts = np.unique(np.concatenate(held), return_counts=True)
         shared = names[counts > 1]
-        replies = [_pack(np.intersect1d(x, shared)) for x in held]
-        return pa.table([group.column("batch"), pa.array(replies, pa.binary())], ["batch", "names"])
+        most = counts * FEW  # different runs of each name, at most
+        for crowded, runs in zip(group.column("crowded").to_pylist(), group.column("runs").to_pylist()):
+            most[np.searchsorted(names, _unpack(crowded))] += np.frombuffer(runs, "<i4")
+        overfull = names[(counts > 1) & (most > SORTED_BYTES // LENGTH)]
+        replies = [pa.array([_pack(np.intersect1d(x, chosen)) for x in held], pa.binary()) for chosen in (shared, overfull)]
+        return pa.table([group.column("batch"), *replies], ["batch", "names", "overfull"])
 
     def send(group: pa.Table, replies: pa.Table) -> pa.Table:
-        out: dict[str, list] = {c: [] for c in ("part", "batch", "runs", "docs", "windows", "names", "body")}
+        out: dict[str, list] = {c: [] for c in ("part", "batch", "runs", "docs", "firsts", "windows", "names", "body")}
         if group.num_rows and replies.num_rows:
             b, own = _Batch(group), group.column("batch")[0].as_py()
             shared = np.sort(np.concatenate([_unpack(x) for x in replies.column("names").to_pylist()]))
             spot = np.minimum(np.searchsorted(shared, b.names), max(len(shared) - 1, 0))
             runs = np.flatnonzero(shared[spot] == b.names) if len(shared) else np.zeros(0, np.int64)
             seen: dict[bytes, int] = {}
-            fresh, known = [], []
+            windows_seen: dict[bytes, int] = {}
+            overfull = set(np.concatenate([_unpack(x) for x in replies.column("overfull").to_pylist()]).tolist())
+            fresh, known = [], []  # run, its first window meant, number of windows, name
             whole = b.text.tobytes()
-            for r, a, n, doc in zip(runs.tolist(), b.starts[runs].tolist(), b.windows[runs].tolist(), b.doc_of[runs].tolist()):
+            for r, a, n, doc, name in zip(runs.tolist(), b.starts[runs].tolist(), b.windows[runs].tolist(), b.doc_of[runs].tolist(), b.names[runs].tolist()):
                 # Documents come in the order of their ids: a run seen before is a smaller one's, or this one's.
-                first = seen.setdefault(whole[a:a + n + LENGTH - 1], doc)
-                if first == doc:
-                    fresh.append(r)
+                if seen.setdefault(whole[a:a + n + LENGTH - 1], doc) != doc:
+                    known.append((r, 0, n, name))
+                elif name not in overfull:
+                    fresh.append((r, 0, n, name))
                 else:
-                    known.append(r)
-            fresh = np.array(fresh, np.int64)
-            for p, rows in _by_part(b.names[fresh], parts):
-                r = fresh[rows]
-                body = b"".join([whole[a:a + n + LENGTH - 1] for a, n in zip(b.starts[r].tolist(), b.windows[r].tolist())])
-                for c, v in zip(out, (p, own, r.astype("<i4").tobytes(), b.doc_of[r].astype("<i8").tobytes(),
-                                      b.windows[r].astype("u1").tobytes(), _pack(b.names[r]), body)):
+                    for k in range(n):
+                        window = whole[a + k:a + k + LENGTH]
+                        first = windows_seen.setdefault(window, doc)
+                        (fresh if first == doc else known).append((r, k, 1, xxhash.xxh64_intdigest(window) >> 16))
+            r, firsts, windows, names = (np.array(x, t) for x, t in zip(zip(*fresh) if fresh else [[]] * 4, (np.int64, np.int64, np.int64, np.uint64)))
+            starts = b.starts[r] + firsts
+            for p, rows in _by_part(names, parts):
+                body = b"".join([whole[a:a + n + LENGTH - 1] for a, n in zip(starts[rows].tolist(), windows[rows].tolist())])
+                for c, v in zip(out, (p, own, r[rows].astype("<i4").tobytes(), b.doc_of[r[rows]].astype("<i8").tobytes(), firsts[rows].astype("u1").tobytes(),
+                                      windows[rows].astype("u1").tobytes(), _pack(names[rows]), body)):
                     out[c].append(v)
             if known:  # settled here; a part of its own returns it
-                for c, v in zip(out, (-1 - own, own, np.array(known, "<i4").tobytes(), b"", b"", b"", b"")):
+                r, firsts, windows, _ = zip(*known)
+                for c, v in zip(out, (-1 - own, own, np.array(r, "<i4").tobytes(), b"", bytes(firsts), bytes(windows), b"", b"")):
                     out[c].append(v)
         return pa.table({c: pa.array(v, pa.int32() if c in ("part", "batch") else pa.binary()) for c, v in out.items()})
 
     def search(group: pa.Table) -> pa.Table:
-        if group.column("part")[0].as_py() < 0:
-            runs = group.column("runs").to_pylist()
-            full = [np.full(len(r) // 4, 2**64 - 1, np.uint64).tobytes() for r in runs]
-            return pa.table([group.column("batch"), group.column("runs"), pa.array(full, pa.binary())], ["batch", "runs", "masks"])
-
         def column(name: str, kind: str) -> np.ndarray:
             return np.frombuffer(b"".join(group.column(name).to_pylist()), kind)
 
-        windows, doc_of, body = column("windows", "u1").astype(np.int64), column("docs", "<i8"), column("body", "u1")
+        windows, firsts = column("windows", "u1").astype(np.int64), column("firsts", "u1")
+        cuts = np.cumsum([len(x) // 4 for x in group.column("runs").to_pylist()])
+
+        def reply(masks: np.ndarray) -> pa.Table:
+            return pa.table([group.column("batch"), group.column("runs"), pa.array([m.tobytes() for m in np.split(masks, cuts[:-1])], pa.binary())],
+                            ["batch", "runs", "masks"])
+
+        if group.column("part")[0].as_py() < 0:
+            return reply(_masks(firsts, windows))
+
+        doc_of, body = column("docs", "<i8"), column("body", "u1")
         names = np.concatenate([_unpack(x) for x in group.column("names").to_pylist()])
         sizes = windows + LENGTH - 1
         ends = np.cumsum(sizes)
@@ -272,12 +320,12 @@ def removed_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         for i, (a, b) in enumerate(zip((ends - sizes).tolist(), ends.tolist())):
             number[i] = slot.setdefault(whole[a:b], len(slot))
         order = np.lexsort((doc_of, number))
-        firsts = order[np.append(True, number[order[1:]] != number[order[:-1]])]
-        least = doc_of[firsts][number]
+        leads = order[np.append(True, number[order[1:]] != number[order[:-1]])]
+        least = doc_of[leads][number]
         masks = np.where(doc_of > least, np.uint64(2**64 - 1), np.uint64(0))
 
         # Only names with different runs are left to sort, in texts of bounded size.
-        order = firsts[np.argsort(names[firsts], kind="stable")]
+        order = leads[np.argsort(names[leads], kind="stable")]
         same = names[order[1:]] == names[order[:-1]]
         order = order[np.append(False, same) | np.append(same, False)]
         ordered, filled = names[order], np.cumsum(sizes[order])
@@ -290,10 +338,8 @@ def removed_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             stops = np.cumsum(sizes[chosen])
             source = np.repeat(ends[chosen] - stops, sizes[chosen]) + np.arange(stops[-1])
             found[chosen] = _earlier(body[source], stops - sizes[chosen], windows[chosen], doc_of[chosen])
-        masks |= found[firsts[number]] * (doc_of == least)
-        cuts = np.cumsum([len(x) // 4 for x in group.column("runs").to_pylist()])
-        return pa.table([group.column("batch"), group.column("runs"), pa.array([m.tobytes() for m in np.split(masks, cuts[:-1])], pa.binary())],
-                        ["batch", "runs", "masks"])
+        masks |= found[leads[number]] * (doc_of == least)
+        return reply((masks << firsts.astype(np.uint64)) & _masks(firsts, windows))
 
     def cut(group: pa.Table, found: pa.Table) -> pa.Table:
         b = _Batch(group)
@@ -317,10 +363,10 @@ def removed_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         return pa.table([pa.array(b.docs), pa.array([len(x) for x in b.bodies], pa.int64()), pa.array(spans, kind), pa.array(kept, pa.binary())],
                         ["doc_id", "n_bytes", "spans", "kept"])
 
-    held = texts.groupBy("batch").applyInArrow(report, "part int, batch int, names binary")
-    shared = held.groupBy("part").applyInArrow(compare, "batch int, names binary")
+    held = texts.groupBy("batch").applyInArrow(report, "part int, batch int, names binary, crowded binary, runs binary")
+    shared = held.groupBy("part").applyInArrow(compare, "batch int, names binary, overfull binary")
     runs = texts.groupBy("batch").cogroup(shared.groupBy("batch")) \
-        .applyInArrow(send, "part int, batch int, runs binary, docs binary, windows binary, names binary, body binary")
+        .applyInArrow(send, "part int, batch int, runs binary, docs binary, firsts binary, windows binary, names binary, body binary")
     found = runs.groupBy("part").applyInArrow(search, "batch int, runs binary, masks binary")
     return texts.groupBy("batch").cogroup(found.groupBy("batch")) \
         .applyInArrow(cut, "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary")

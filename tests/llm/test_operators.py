@@ -61,22 +61,47 @@ def test_suffix_array_is_sorted():
         assert order == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("size", [2000, 8 << 20])
-def test_passages_of_earlier_documents_go(monkeypatch, docs, empty, texts, size):
-    monkeypatch.setattr(suffixes, "BATCH_BYTES", size)
-    monkeypatch.setattr(suffixes, "PART_BYTES", size)
-    got = {r.doc_id: bytes(r.kept) for r in suffixes.removed_spans(docs).collect()}
+def without_passages(texts):
+    """What brute force leaves of each text."""
     first: dict[bytes, int] = {}
+    kept = {}
     for i, text in enumerate(texts):
         body = (text or "").encode()
         gone = set()
         for k in range(len(body) - 49):
             if first.setdefault(body[k:k + 50], i) < i:
                 gone.update(range(k, k + 50))
-        assert got[i] == bytes(c for k, c in enumerate(body) if k not in gone), i
+        kept[i] = bytes(c for k, c in enumerate(body) if k not in gone)
+    return kept
+
+
+@pytest.mark.parametrize("size", [2000, 8 << 20])
+def test_passages_of_earlier_documents_go(monkeypatch, docs, empty, texts, size):
+    monkeypatch.setattr(suffixes, "BATCH_BYTES", size)
+    monkeypatch.setattr(suffixes, "PART_BYTES", size)
+    got = {r.doc_id: bytes(r.kept) for r in suffixes.removed_spans(docs).collect()}
+    assert got == without_passages(texts)
     assert suffixes.removed_spans(empty).count() == 0
 
 
+@pytest.mark.parametrize("size", [20_000, 8 << 20])
+def test_a_phrase_that_goes_on_differently_everywhere_is_split(spark, monkeypatch, size):
+    search = suffixes._earlier
+
+    def bounded(text, *rest):
+        assert len(text) < 10_000
+        return search(text, *rest)
+
+    monkeypatch.setattr(suffixes, "_earlier", bounded)
+    monkeypatch.setattr(suffixes, "BATCH_BYTES", size)
+    monkeypatch.setattr(suffixes, "SORTED_BYTES", 2000)
+    rng = random.Random(4)
+    ends = ["".join(rng.choices("abcdefghij", k=60)) for _ in range(150)]
+    made = ["".join(rng.choices("klmnop", k=20)) + "A phrase that begins every text, " + ends[rng.randrange(150)][:rng.randint(10, 60)] + str(i) for i in range(400)]
+    df = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in suffixes.removed_spans(df).collect()} == without_passages(made)
+
+
 def test_simhash_groups_are_those_within_two_bits(docs, empty, texts):
     rows = simhash.near_duplicates(docs.unionByName(docs.limit(3)), max_distance=2).collect()
     fp = {r.doc_id: r.fp & (2**64 - 1) for r in rows}
