@@ -6,8 +6,8 @@ tokens share a window, and a turn that crosses into the next stretch has one of
 its own.  So no window exceeds the budget unless a single turn does, no turn is
 cut, and no turn waits for the windows before it to be packed.
 
-Each window repeats the system turn and the end of the window before it, up to
-``history`` tokens, as context.  Only an assistant turn's first appearance is a
+Each window repeats the system turn and the turns that lie whole within the last
+``history`` tokens before it, as context.  Only an assistant turn's first appearance is a
 training target: repeated turns are masked.
 
 Control strings inside texts get a backslash after their first character, one
@@ -64,16 +64,16 @@ def training_windows(turns: DataFrame, budget: int = 512, history: int = 128) ->
     first, last = F.floor((F.col("end") - F.col("tokens")) / budget), F.floor((F.col("end") - 1) / budget)
     turn = F.struct("seq", "role", "end", "tokens", escape(F.col("text")).alias("body"))
     system = F.first(F.when(F.col("role") == "system", turn), ignorenulls=True).over(upto)
-    placed = rows.select("conv_id", (2 * first + (first != last).cast("int")).alias("stretch"),
+    # Turns have two tokens at least, so those before a turn begin earlier.
+    recent = Window.partitionBy("conv_id").orderBy(F.col("end") - F.col("tokens")).rangeBetween(-history, -1)
+    placed = rows.select("conv_id", "seq", F.collect_list(turn).over(recent).alias("past"), (2 * first + (first != last).cast("int")).alias("stretch"),
                          turn.alias("turn"), system.alias("system"))
 
     windows = placed.groupBy("conv_id", "stretch").agg(
-        F.sort_array(F.collect_list("turn")).alias("fresh"), F.min("system").alias("system"))
+        F.sort_array(F.collect_list("turn")).alias("fresh"), F.min("system").alias("system"), F.min_by("past", "seq").alias("past"))
     by_window = Window.partitionBy("conv_id").orderBy("stretch")
-    windows = windows.select("*", (F.row_number().over(by_window) - 1).alias("window"), F.lag("fresh").over(by_window).alias("past"))
-    begins = F.col("fresh")[0]["end"] - F.col("fresh")[0]["tokens"]
-    recent = F.filter(F.coalesce("past", F.slice("fresh", 1, 0)),
-                      lambda t: (begins - t["end"] + t["tokens"] <= history) & ~t["seq"].eqNullSafe(F.col("system")["seq"]))
+    windows = windows.select("*", (F.row_number().over(by_window) - 1).alias("window"))
+    recent = F.filter("past", lambda t: ~t["seq"].eqNullSafe(F.col("system")["seq"]))
     kept = F.when(F.col("system")["seq"] < F.col("fresh")[0]["seq"], F.array("system")).otherwise(F.slice("fresh", 1, 0))
 
     def entry(repeated: bool):

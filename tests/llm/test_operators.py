@@ -196,6 +196,15 @@ def test_chat_turns_survive_formatting(spark):
     assert chat.training_windows(df.limit(0)).count() == 0
 
 
+def test_windows_repeat_all_turns_within_the_history(spark):
+    # Turns made up for the test: 12 tokens each, so some cross a budget boundary.
+    turns = [(1, i, "user" if i % 2 else "assistant", "word " * 10) for i in range(60)]
+    windows = chat.training_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=100, history=40)
+    for r in windows.collect():
+        first = min(s.seq for s in r.spans if not s.repeated)
+        assert [s.seq for s in r.spans if s.repeated] == list(range(max(1, first - 3), first))
+
+
 def test_lattice_sums_over_all_segmentations():
     pieces = lattice.Pieces(["", "a", "b", "ab", "aba", "ba"], np.log([0.05, 0.3, 0.25, 0.2, 0.1, 0.1]))
     weight = dict(zip(pieces.pieces, np.exp(pieces.log_weights)))
