@@ -5,11 +5,12 @@ one for its first letters, so inflected forms that were never seen still carry
 their stem.  Filters one, two and three words wide slide over the text, each
 keeps its strongest response anywhere in it (max pooling), and a logistic
 layer turns these into a score.  Only the text is an input.  Scores are
-calibrated on labelled rows held back from training, and each language gets
-the threshold that separates its own held-back rows best.
+calibrated on all labelled rows that the network was not trained on, and each
+language gets the threshold that separates its own ones best.
 
 The network is fitted in the driver process on a bounded sample of labelled
-rows (``SAMPLE_PER_CLASS``); scoring covers whole texts on the executors.
+rows (``SAMPLE_PER_CLASS``); scoring covers whole texts on the executors, and
+calibration needs only histograms of the scores there.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 #: At most this many labelled rows of each class are used for fitting.
 SAMPLE_PER_CLASS = 3000
+STEPS, FARTHEST = 64, 40  # of the histograms: bins per unit of the logit, largest logit
 WIDTHS = (1, 2, 3)
 FILTERS, SIZE, BUCKETS, STEM_BYTES = 12, 16, 1 << 17, 4
 #: ASCII letters in lower case and bytes of other letters stay; the rest separates words.
@@ -129,37 +131,52 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = 12, rate: float
     return m
 
 
-def _best_threshold(values: np.ndarray, labels: np.ndarray) -> float:
-    """The cut with the highest F1, midway between the neighbouring values."""
-    order = np.argsort(-values, kind="stable")
-    v, hits = values[order], np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(v) + 1) + labels.sum())
-    f1[:-1][v[:-1] == v[1:]] = -1  # a cut cannot part equal values
+def _best_threshold(values: np.ndarray, labels: np.ndarray, rows: np.ndarray) -> float:
+    """The cut with the highest F1, midway between the neighbouring values;
+    ``rows`` says how many rows have each value and label."""
+    v, place = np.unique(-values, return_inverse=True)
+    hits = np.cumsum(np.bincount(place, rows * labels))
+    f1 = 2 * hits / (np.cumsum(np.bincount(place, rows)) + hits[-1])
     k = int(f1.argmax())
-    return float((v[k] + v[k + 1]) / 2) if k + 1 < len(v) else float(v[k])
+    return float(-(v[k] + v[k + 1]) / 2) if k + 1 < len(v) else float(-v[k])
 
 
-def calibrate(m: Model, texts: list[bytes], labels: np.ndarray, langs: list[str | None], cut: float = 0.7) -> None:
-    """Scale scores so that ``cut`` separates all of these rows best, then find
-    each language's own threshold; one with under 20 rows of either class
-    keeps ``cut``."""
-    if not 0 < labels.sum() < len(labels):
+def calibrate(m: Model, z: np.ndarray, labels: np.ndarray, langs: list[str | None], rows: np.ndarray, cut: float = 0.7) -> None:
+    """Scale scores so that ``cut`` separates all rows best, then find each
+    language's own threshold; one with under 20 rows of either class keeps
+    ``cut``.  ``rows`` says how many rows have each logit, label and language."""
+    toxic = rows * labels
+    if not 0 < toxic.sum() < rows.sum():
         return
-    z = logits(m, texts)
-    apart = z[labels == 1].mean() - z[labels == 0].mean()
+    apart = np.average(z, weights=toxic) - np.average(z, weights=rows - toxic)
     m.scale = 6 / max(float(apart), 1e-6) if apart > 0 else 1.0
-    m.shift = float(np.log(cut / (1 - cut))) - m.scale * _best_threshold(z, labels)
-    known = np.array([x or "" for x in langs])
-    values = scores(m, texts)
+    m.shift = float(np.log(cut / (1 - cut))) - m.scale * _best_threshold(z, labels, rows)
     for lang in set(langs):
-        own = known == (lang or "")
-        if min(labels[own].sum(), (1 - labels[own]).sum()) >= 20:
-            m.thresholds[lang] = _best_threshold(values[own], labels[own])
+        own = np.array([x == lang for x in langs])
+        if min(toxic[own].sum(), (rows - toxic)[own].sum()) >= 20:
+            best = m.scale * _best_threshold(z[own], labels[own], rows[own]) + m.shift
+            m.thresholds[lang] = float(1 / (1 + np.exp(-np.clip(best, -30, 30))))
+
+
+def _histograms(docs: DataFrame, known: DataFrame, model: Model) -> DataFrame:
+    """``rows``, the number of documents in ``known``, by ``lang``, ``toxic`` and ``z``, their rounded logit."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for b in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
+                z = np.clip(logits(shared.value, [t or b"" for t in b.column(2).to_pylist()]), -FARTHEST, FARTHEST)
+                yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(np.round(z * STEPS).astype(np.int32))], ["doc_id", "lang", "z"])
+
+    texts = docs.select("doc_id", "lang", F.col("text").cast("binary").alias("body"))
+    found = texts.mapInArrow(run, docs.select("doc_id", "lang", F.lit(0).alias("z")).schema)
+    return found.join(known, "doc_id").groupBy("lang", "toxic", "z").agg(F.count("*").alias("rows"))
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
     """Fit on at most ``per_class`` labelled rows of each class, chosen by a
-    hash of ``doc_id``; every fifth calibrates.  ``labels`` has ``doc_id`` and
+    hash of ``doc_id``, without every fifth; all other labelled rows calibrate.
+    ``labels`` has ``doc_id`` and
     ``toxic`` (0 or 1; other values are ignored).  Without rows of both
     classes every text scores the same."""
     known = labels.filter("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
@@ -173,7 +190,10 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     texts, y = [bytes(r.body or b"") for r in rows], np.array([r.toxic for r in rows], np.float32)
     held = np.arange(len(rows)) % 5 == 0
     m = train([t for t, h in zip(texts, held) if not h], y[~held])
-    calibrate(m, [t for t, h in zip(texts, held) if h], y[held], [r.lang for r, h in zip(rows, held) if h])
+    trained = docs.sparkSession.createDataFrame([(r.doc_id,) for r, h in zip(rows, held) if not h], docs.select("doc_id").schema)
+    counts = _histograms(docs, known.join(F.broadcast(trained), "doc_id", "left_anti"), m).collect()
+    z, toxic, n = (np.array([r[c] for r in counts], float) for c in ("z", "toxic", "rows"))
+    calibrate(m, z / STEPS, toxic, [r.lang for r in counts], n)
     return m
 
 

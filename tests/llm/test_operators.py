@@ -236,6 +236,14 @@ def test_classifier_finds_held_out_toxic_texts(spark, empty):
     assert toxicity.score(empty, model).count() == 0
 
 
+def test_rare_languages_get_thresholds_from_all_labelled_rows(spark):
+    rng = random.Random(6)
+    rows = [(i, words(rng, 20) + (" grubbel" if i % 2 else " "), "rare" if i % 20 < 2 else "en", i % 2) for i in range(1000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.fit(df, df.select("doc_id", "toxic"), per_class=150)
+    assert set(model.thresholds) == {"rare", "en"}
+
+
 def test_imatch_likeness(docs, empty, texts):
     kept = imatch.lexicon(docs, high=0.9)
     got = {r.doc_id: r.fp for r in imatch.fingerprints(docs.select("doc_id", "text"), kept, {"text": "fp"}).collect()}
