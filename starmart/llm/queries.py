@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, decontaminate, lattice, lines, shards, simhash, suffixes, toxicity
+from starmart.llm import bpe, collocations, decontaminate, lattice, lines, prefix_tree, shards, simhash, suffixes, toxicity
 from starmart.plans.load import new_folder
 
 
@@ -81,3 +81,13 @@ def suffix_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = suffixes.removed_spans(_documents(spark, sf_dir))
     return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents that share 85 % of their four-word shingles, directly or through others."""
+    return prefix_tree.near_duplicates(_documents(spark, sf_dir), words=4, percent=85)
+
+
+def phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most from their parts."""
+    return collocations.collocations(_documents(spark, sf_dir), least=100, top=2000)
