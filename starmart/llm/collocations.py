@@ -5,11 +5,11 @@ column of its own, padded with 0 where the piece of text ends.  Only these
 longest windows are counted.  A phrase occurs as often as windows begin with it,
 so one ROLLUP over the columns sums the counts of all shorter phrases.
 
-Most windows are unique, and a phrase that is frequent has frequent words and
-pairs of words only.  So a window ends early, without changing the count of any
-frequent phrase, where a word or a pair is rare.  What is frequent is known from
-exact counts and sent out as a bitmap of fixed size; as a corpus outgrows it, it
-cuts fewer windows, which costs time and no accuracy.
+Most windows are unique, and a phrase that is frequent has frequent words, pairs
+and triples of words only.  So a window ends early, without changing the count of
+any frequent phrase, where one of these is rare.  What is frequent is known from
+counts and sent out as bitmaps of fixed size; as a corpus outgrows them, they cut
+fewer windows, which costs time and no accuracy.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ COLUMNS = [f"w{i}" for i in range(1, LONGEST + 1)]
 BREAKS = byte_set(b".,;:!?\n\v\f\r")
 GAPS = BREAKS | byte_set(b" \t")
 SLOTS = 21  # bits of an id that choose one of the bitmap's 64-bit slots, 16 MB in all
-PIECE = 2 << 20  # bytes of text that are counted at once
+CHECKED = 3  # words in the longest runs that are known to be frequent or rare
 
 
 def _word_ids(texts: list[bytes], langs: list[str]) -> tuple:
@@ -46,7 +46,7 @@ def _each_piece(docs: DataFrame, run: Callable, schema: str) -> DataFrame:
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             langs = batch.column(0).to_pylist()
-            for first, texts in in_pieces(batch.column(1), PIECE):
+            for first, texts in in_pieces(batch.column(1)):
                 yield pa.RecordBatch.from_pydict(run(texts, langs[first:first + len(texts)]))
 
     return docs.mapInArrow(batches, schema)
@@ -68,21 +68,29 @@ def _count_words(texts: list[bytes], langs: list[str]) -> dict[str, pa.Array]:
 _LOWER = {c: c + 32 for c in range(65, 91)}
 
 
-def _pairs(ids: np.ndarray) -> np.ndarray:
-    return mix(ids[:-1] * np.uint64(BASE) + ids[1:])
-
-
 def _bitmap(ids: DataFrame) -> np.ndarray:
-    """A set of 64-bit ``id`` values that may hold others as well."""
+    """The set of 64-bit ``id`` values by their first bits, so it may hold others as well."""
     slots = ids.groupBy(F.shiftrightunsigned("id", 64 - SLOTS).alias("slot")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(id & 63 as int))")).alias("bits")).toPandas()
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(id, {58 - SLOTS}) & 63 as int))")).alias("bits")).toPandas()
     bits = np.zeros(1 << SLOTS, np.uint64)
     bits[slots["slot"].to_numpy(np.int64)] = slots["bits"].to_numpy(np.int64).view(np.uint64)
     return bits
 
 
 def _held(ids: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
-    return (bitmap[ids >> np.uint64(64 - SLOTS)] >> (ids & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return (bitmap[ids >> np.uint64(64 - SLOTS)] >> (ids >> np.uint64(58 - SLOTS) & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _open_runs(ids: np.ndarray, follows: np.ndarray, frequent: list[np.ndarray], longest: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """For 1 to ``longest`` words, whether the run of so many words from each place on
+    may be frequent, by the bitmaps of the runs of 1, 2, ... words; and the longest
+    runs' hashes."""
+    runs, may = ids, [_held(ids, frequent[0])]
+    for k in range(1, longest):
+        runs = mix(runs[:-1] * np.uint64(BASE) + ids[k:])
+        on = may[-1][:-1] & may[-1][1:] & follows[:len(runs)]
+        may.append(on & _held(runs, frequent[k]) if k < len(frequent) else on)
+    return may, runs
 
 
 def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -93,25 +101,28 @@ def phrase_counts(docs: DataFrame, least: int, text_col: str = "text", lang_col:
     docs = docs.select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     names = _each_piece(docs, _count_words, "lang string, word string, id long, n long") \
         .groupBy("lang", "word", "id").agg(F.sum("n").alias("n")).filter((F.col("n") >= least) | (F.col("word") == "")).checkpoint(eager=True)
-    frequent = sent(_bitmap(names.filter("word <> ''")))
+    frequent = [sent(_bitmap(names.filter("word <> ''")))]
 
-    def count_pairs(texts: list[bytes], langs: list[str]) -> dict[str, np.ndarray]:
+    def count_runs(texts: list[bytes], langs: list[str]) -> dict[str, np.ndarray]:
         _, ids, _, follows = _word_ids(texts, langs)
-        known = _held(ids, frequent.value)
-        pairs, n = np.unique(_pairs(ids)[known[:-1] & known[1:] & follows[:-1]], return_counts=True)
-        return {"id": pairs.view(np.int64), "n": n}
+        may, runs = _open_runs(ids, follows, [f.value for f in frequent], len(frequent) + 1)
+        # 40 bits move in fewer bytes; runs that share them count together, never less.
+        found, n = np.unique(runs[may[-1]] >> np.uint64(24), return_counts=True)
+        return {"n": n, "id": found.view(np.int64)}
 
-    pairs = _each_piece(docs, count_pairs, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    frequent_pairs = sent(_bitmap(pairs))
+    while len(frequent) < CHECKED:
+        counted = _each_piece(docs, count_runs, "n long, id long").groupBy("id").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+        frequent.append(sent(_bitmap(counted.select(F.shiftleft("id", 24).alias("id")))))
 
     def windows(texts: list[bytes], langs: list[str]) -> dict[str, np.ndarray]:
         _, ids, text, follows = _word_ids(texts, langs)
-        go_on = np.append(follows[:-1] & _held(_pairs(ids), frequent_pairs.value), False)[:len(ids)]
-        starts = np.flatnonzero(_held(ids, frequent.value))
-        columns, on = [ids[starts]], np.ones(len(starts), bool)
+        may, _ = _open_runs(ids, follows, [f.value for f in frequent], LONGEST)
+        starts = np.flatnonzero(may[0])
+        columns = [ids[starts]]
         for k in range(1, LONGEST):
-            on = on & go_on[np.minimum(starts + k - 1, len(ids) - 1)]
-            columns.append(np.where(on, ids[np.minimum(starts + k, len(ids) - 1)], np.uint64(0)))
+            column = np.zeros(len(ids), np.uint64)
+            column[:len(may[k])] = np.where(may[k], ids[k:], np.uint64(0))
+            columns.append(column[starts])
         order = np.lexsort(columns[::-1])
         rows = np.stack(columns, 1)[order]
         new = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]).any(1))[:len(rows)])

@@ -2,12 +2,14 @@
 joined exactly with prefix trees.
 
 Which documents can be alike follows from one order of all n-grams, common ones
-last.  Two sets that are alike share an n-gram among the first few of each, so
-every document is listed under those.  N-grams that list the same documents are
-one key.  The documents of a key meet in a prefix tree over their sorted sets: a
-walk through it carries, for all documents at once, how much they overlap with
-the path so far, so sets that begin alike share that work, and a subtree is left
-as soon as what remains of its sets is too short to make any pair alike.
+last.  Two sets that are alike share several n-grams among the first of each, so
+every document is listed under those, and goes on only if others are listed under
+enough of them.  N-grams that list the same documents are one key.
+
+Documents meet in prefix trees over their sorted sets: a walk through a tree
+carries, for all documents at once, how much they overlap with the path so far,
+so sets that begin alike share that work, and a subtree is left as soon as what
+remains of its sets is too short to make any pair alike.
 
 Only links between documents that are not connected yet are looked for.  First
 each document meets others under two of its keys, which connects most copies;
@@ -32,6 +34,7 @@ from starmart.operators.graph import connected_components
 
 COMMON = 1_000_000  # n-grams at most that are sent out as common; it sets their order only
 OFTEN = 16  # documents, counted where two or more stand together, that make an n-gram common
+MARGIN = 5  # n-grams, in % of a set, that are listed beyond those needed to share one
 BLOCK = 500_000  # n-grams of a key that meet another block in one task
 OVERHEAD = 250  # what a document costs there besides its n-grams, in n-grams
 
@@ -126,7 +129,7 @@ def _listed(docs: DataFrame, common: np.ndarray, words: int, percent: int) -> Da
                 for grams in shingle_sets(texts, words):
                     if len(grams):
                         last = late[np.searchsorted(late[:-1], grams)] == grams
-                        first = np.concatenate([grams[~last], grams[last]])[:len(grams) * (100 - percent) // 100 + 1]
+                        first = np.concatenate([grams[~last], grams[last]])[:len(grams) * (100 - percent + MARGIN) // 100 + 1]
                         names.append(np.full(len(first), _name(grams)))
                         listed.append(first.view(np.int64))
                 if names:
@@ -203,12 +206,14 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     named, known = _named(docs, words), docs.filter("id is not null")
     common = named.select(F.inline("common")).groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= OFTEN) \
         .orderBy(F.desc("n"), "gram").limit(COMMON).select("gram").toPandas()["gram"].to_numpy(np.int64)
+    distinct = named.filter("id is not null and n > 0").groupBy("name", "n").agg(F.min("id").alias("first_id")).checkpoint(eager=True)
     listed = _listed(known, common, words, percent)
     shared = listed.groupBy("gram").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).filter("lo < hi") \
         .select("gram", F.xxhash64("lo", "hi").alias("key"))
-    keys = listed.join(small(shared), "gram").select("key", "name").distinct().checkpoint(eager=True)
-
-    distinct = named.filter("id is not null and n > 0").groupBy("name", "n").agg(F.min("id").alias("first_id")).checkpoint(eager=True)
+    hits = listed.join(small(shared), "gram").distinct().checkpoint(eager=True)
+    # A set alike may be smaller, by ``percent``, and share only as many as it lists beyond the first.
+    enough = hits.groupBy("name").agg(F.count("*").alias("hits")).join(distinct, "name").filter(F.col("hits") > F.floor(F.col("n") * (MARGIN * percent) / 10_000))
+    keys = hits.join(enough.select("name"), "name").select("key", "name").distinct().checkpoint(eager=True)
     firsts = distinct.join(keys.select("name").distinct(), "name").select(F.col("first_id").alias("id"))
     sets = _grams(known.join(small(firsts), "id"), words)
     weighted = keys.join(distinct.select("name", (F.col("n") + OVERHEAD).alias("weight")), "name")
