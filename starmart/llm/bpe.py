@@ -28,10 +28,11 @@ from pyspark.sql import functions as F
 #: runs of letters, digits or other signs with one leading blank, then blanks.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Chunks and pre-tokens a worker remembers; the memory is emptied when full.
-REMEMBERED = 500_000
+#: Bytes that a worker's memory of chunks and pre-tokens may take; it is emptied when full.
+REMEMBERED = 48 << 20
+ENTRY = 200  # bytes of an entry besides its text and ids
 #: Texts encoded together.
-BATCH_ROWS = 2000
+BATCH_ROWS = 500
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -150,21 +151,21 @@ class Encoder:
         self.crossing = re.compile(r"\s \s").search
         self.chunks: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held = 0
 
     def _learn(self, chunks: Iterable[str]) -> None:
         # A chunk holds no blank, so a leading one can mark a text's beginning.
         split = {c: self.split(c[1:] if c[:1] == " " else " " + c) for c in chunks}
-        if len(self.chunks) + len(split) > REMEMBERED:
-            self.chunks.clear()
-        if len(self.pieces) > REMEMBERED:
-            self.pieces.clear()
         new = list({p for pieces in split.values() for p in pieces if p not in self.pieces})
         coded = [p.encode() for p in new]
         whole = {p: np.int32(self.ranks[c]).tobytes() for p, c in zip(new, coded) if c in self.ranks}
         rest = [(p, c) for p, c in zip(new, coded) if p not in whole]
-        self.pieces |= whole | dict(zip((p for p, _ in rest), self.merge([c for _, c in rest]) if rest else ()))
+        fresh = whole | dict(zip((p for p, _ in rest), self.merge([c for _, c in rest]) if rest else ()))
+        self.pieces |= fresh
         known = self.pieces.__getitem__
-        self.chunks |= {c: b"".join(map(known, pieces)) for c, pieces in split.items()}
+        learned = {c: b"".join(map(known, pieces)) for c, pieces in split.items()}
+        self.chunks |= learned
+        self.held += sum(len(text) + len(ids) + ENTRY for new in (fresh, learned) for text, ids in new.items())
 
     def __call__(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids (int32) of each text."""
@@ -173,10 +174,11 @@ class Encoder:
             if p[0][:1] != " ":
                 p[0] = " " + p[0]
         wanted = set().union(*parts)
-        missing = wanted - self.chunks.keys()
-        if len(self.chunks) + len(missing) > REMEMBERED:
-            missing = wanted
-        self._learn(missing)
+        if self.held > REMEMBERED:
+            self.chunks.clear()
+            self.pieces.clear()
+            self.held = 0
+        self._learn(wanted - self.chunks.keys())
         known = self.chunks.__getitem__
         return [np.frombuffer(b"".join(map(known, p)), np.int32) for p in parts]
 

@@ -17,6 +17,8 @@ A line is known by a hash of its text, and texts move for candidates alone.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,9 @@ BLOCK = 1_000_000  # characters of a crowd that meet another block in one task
 
 
 def _normal(line: Column) -> Column:
-    return F.lower(F.trim(F.regexp_replace(line, r"\s+", " ")))
+    # Few lines hold white space other than single blanks; only those need the pattern.
+    odd = reduce(or_, [line.contains(c) for c in ("  ", "\t", "\r", "\v", "\f")])
+    return F.lower(F.trim(F.when(odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
 
 
 def signatures(lines: list[str]) -> np.ndarray:
