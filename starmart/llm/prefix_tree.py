@@ -210,7 +210,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     listed = _listed(known, common, words, percent)
     shared = listed.groupBy("gram").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).filter("lo < hi") \
         .select("gram", F.xxhash64("lo", "hi").alias("key"))
-    hits = listed.join(small(shared), "gram").distinct().checkpoint(eager=True)
+    hits = listed.join(small(shared, 2_000_000), "gram").distinct().checkpoint(eager=True)
     # A set alike may be smaller, by ``percent``, and share only as many as it lists beyond the first.
     enough = hits.groupBy("name").agg(F.count("*").alias("hits")).join(distinct, "name").filter(F.col("hits") > F.floor(F.col("n") * (MARGIN * percent) / 10_000))
     keys = hits.join(enough.select("name"), "name").select("key", "name").distinct().checkpoint(eager=True)
