@@ -489,3 +489,21 @@ def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Top ten unbought products per person by category affinity and popularity."""
     from starmart.plans import recommend
     return recommend.product_recommendations(_src(spark, source_dir))
+
+
+def daily_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Open and overdue orders per day and fulfilment stage."""
+    from starmart.plans import history
+    return history.daily_order_backlog(_src(spark, source_dir))
+
+
+def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dated address versions of every buying person."""
+    from starmart.plans import history
+    return history.dim_customer_history(_src(spark, source_dir))
+
+
+def fact_order_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order line with its share of what the order paid."""
+    from starmart.plans import order_lines
+    return order_lines.fact_order_line(_src(spark, source_dir))

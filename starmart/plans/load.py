@@ -13,8 +13,8 @@ A warehouse is a folder with one Parquet table per warehouse table.  A load
    only then appends them;
 4. drops the stage tables it wrote.
 
-Nothing is ever updated or deleted, so a loaded order keeps its first-loaded
-values.  Generated keys hash the natural value, so a rerun, a retried task or
+A load never updates or deletes a row, so a loaded order keeps its first-loaded
+values until ``starmart.plans.repair`` corrects it.  Generated keys hash the natural value, so a rerun, a retried task or
 a resumed load gives every member the same key.  Rerunning a load that
 stopped anywhere, even inside an append, completes it: the anti join only
 lets through what is still missing.  One writer at a time is assumed.
@@ -86,15 +86,31 @@ def delete_path(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders under ``path`` whose writing was completed, in order of name."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    found = [str(s.getPath().toString()) for s in fs.listStatus(p) if s.isDirectory()]
+    return sorted(f for f in found if path_exists(spark, f"{f}/_SUCCESS"))
+
+
 class Warehouse:
-    """Six Parquet tables under ``root``."""
+    """Six Parquet tables under ``root``.  A corrected table is a new version in a
+    folder of its own, which replaces the old one as soon as it is complete."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        """The folder of the table's latest version."""
+        return max(complete_folders(self.spark, f"{self.root}/versions/{table}"), default=f"{self.root}/{table}")
+
+    def write_version(self, table: str, rows: DataFrame) -> None:
+        """Store ``rows`` as the table's new content; earlier versions stay on disk."""
+        n = len(complete_folders(self.spark, f"{self.root}/versions/{table}")) + 1
+        model.narrow_to_schema(rows, table).write.parquet(f"{self.root}/versions/{table}/{n:06d}-{uuid.uuid4().hex[:12]}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(WAREHOUSE[name]).parquet(self.path(name))

@@ -409,6 +409,50 @@ SELECT e.order_id, CAST(it.items_total AS DECIMAL(20,2)) AS items_total,
        CAST(pt.paid_total - it.items_total AS DECIMAL(20,2)) AS paid_minus_items
 FROM e LEFT JOIN it USING (order_id) LEFT JOIN pt USING (order_id)"""
 
+FACT_ORDER_LINE = ENRICHED_CTE + _LINES + """,
+pt AS (SELECT order_id, sum(payment_value) * 100 AS paid FROM dpay GROUP BY 1),
+w0 AS (SELECT lk.*, pt.paid, (price + coalesce(freight_value, 0)) * 100 AS w,
+              sum((price + coalesce(freight_value, 0)) * 100) OVER (PARTITION BY order_id) AS t,
+              count(*) OVER (PARTITION BY order_id) AS n
+       FROM lk LEFT JOIN pt USING (order_id)),
+w1 AS (SELECT *, CASE WHEN t = 0 THEN CAST(paid AS HUGEINT) // n
+                      ELSE (CAST(paid AS HUGEINT) * CAST(w AS HUGEINT)) // CAST(t AS HUGEINT) END AS share FROM w0),
+w2 AS (SELECT *, share + CASE WHEN row_number() OVER (PARTITION BY order_id ORDER BY order_item_id)
+                                   <= CAST(paid AS HUGEINT) - sum(share) OVER (PARTITION BY order_id) THEN 1 ELSE 0 END AS cents FROM w1)
+SELECT w2.order_id, w2.order_item_id, w2.product_id, w2.seller_id,
+       CASE WHEN prf.product_id IS NOT NULL THEN coalesce(prf.product_category_name, 'Not informed') END AS product_category,
+       e.order_status, e.order_datetime, e.customer_city, e.customer_state, w2.price, w2.freight_value,
+       CAST(CAST(cents AS DECIMAL(20,0)) / 100 AS DECIMAL(20,2)) AS paid_value
+FROM w2 JOIN e USING (order_id) LEFT JOIN prf ON w2.product_id = prf.product_id"""
+
+DAILY_ORDER_BACKLOG = f"""WITH h AS (
+  SELECT {_nt('order_id')} AS order_id, lower(trim({_nt('order_status')})) AS s, row_number() OVER () AS pos,
+         CAST({_parse_ts('order_purchase_timestamp')} AS DATE) AS p, CAST({_parse_ts('order_approved_at')} AS DATE) AS a,
+         CAST({_parse_ts('order_delivered_carrier_date')} AS DATE) AS c, CAST({_parse_ts('order_delivered_customer_date')} AS DATE) AS d,
+         CAST({_parse_ts('order_estimated_delivery_date')} AS DATE) AS due FROM order_headers),
+o AS (SELECT * FROM (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY pos) = 1)
+      WHERE p IS NOT NULL AND coalesce(s, '') NOT IN ('canceled', 'unavailable') AND (coalesce(s, '') <> 'delivered' OR d IS NOT NULL)),
+days AS (SELECT CAST(unnest(generate_series(min(p), max(p), INTERVAL 1 DAY)) AS DATE) AS day FROM o),
+x AS (SELECT day, due, CASE WHEN d <= day THEN 'delivered' WHEN c <= day THEN 'shipped' WHEN a <= day THEN 'approved' ELSE 'purchased' END AS stage
+      FROM days JOIN o ON p <= day)
+SELECT day AS snapshot_date, g.stage, count(x.stage) AS open_orders, count(CASE WHEN x.due < day THEN 1 END) AS overdue_orders
+FROM days CROSS JOIN (SELECT unnest(['purchased', 'approved', 'shipped']) AS stage) g LEFT JOIN x USING (day, stage) GROUP BY 1, 2"""
+
+DIM_CUSTOMER_HISTORY = ENRICHED_CTE + """,
+z AS (SELECT customer_id, customer_unique_id, customer_zip_code_prefix AS zip
+      FROM (SELECT *, row_number() OVER () AS pos FROM shop_customers)
+      QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY pos) = 1),
+b AS (SELECT z.customer_unique_id, z.zip, e.order_id, e.order_datetime AS t, e.customer_city, e.customer_state
+      FROM e JOIN z USING (customer_id) WHERE e.order_datetime IS NOT NULL),
+m AS (SELECT *, CASE WHEN zip IS NOT DISTINCT FROM lag(zip) OVER q AND row_number() OVER q > 1 THEN 0 ELSE 1 END AS new
+      FROM b WINDOW q AS (PARTITION BY customer_unique_id ORDER BY t, order_id)),
+v AS (SELECT *, sum(new) OVER (PARTITION BY customer_unique_id ORDER BY t, order_id) AS version FROM m),
+g AS (SELECT customer_unique_id, CAST(version AS INTEGER) AS version, arg_min(zip, (t, order_id)) AS zip_code_prefix,
+             arg_min(customer_city, (t, order_id)) AS customer_city, arg_min(customer_state, (t, order_id)) AS customer_state,
+             min(t) AS valid_from, count(*) AS orders FROM v GROUP BY 1, 2)
+SELECT customer_unique_id, version, zip_code_prefix, customer_city, customer_state, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_unique_id ORDER BY version) AS valid_to, orders FROM g"""
+
 CUMULATIVE_REVENUE_BY_DAY = ENRICHED_CTE + _LINES + """,
 d AS (SELECT CAST(order_datetime AS DATE) AS purchase_date, count(*) AS orders,
              CAST(coalesce(sum(payment_value), 0) AS DECIMAL(20,2)) AS revenue
@@ -629,4 +673,7 @@ ALL = {
     "scan_review_documents": SCAN_REVIEW_DOCUMENTS,
     "quarantine_invalid_rows": QUARANTINE_INVALID_ROWS,
     "ingest_raw_sources": INGEST_RAW_SOURCES,
+    "fact_order_line": FACT_ORDER_LINE,
+    "daily_order_backlog": DAILY_ORDER_BACKLOG,
+    "dim_customer_history": DIM_CUSTOMER_HISTORY,
 }

@@ -3,28 +3,27 @@
 The six sources arrive as folders of Parquet files.  One streaming query per
 source copies each micro-batch, with its arrival position, into a bronze
 table under its own epoch folder (overwritten on replay, so a restart never
-duplicates rows).  After the streams have caught up, the insert-only loader
-appends the orders that are complete: those whose purchase time lies more
-than ``horizon_days`` before the newest purchase time seen, so their late
-lines, payments and reviews have had time to arrive, and which already have
-a line, a payment, a review, a customer row and their first line's product
-in the catalogue.  Orders missing any of these (some never get one) wait
-for ``drain``, which loads every remaining order once the sources are
-exhausted.
+duplicates rows).
+
+An order's lines, payments and reviews may arrive at any time, and no order is
+changed once it is written.  So orders wait until the caller says that they are
+complete: ``run(closed_before=...)`` loads those purchased before that time, and
+``run(final=True)`` loads all that remain once the sources are exhausted.  Without
+either, a run only takes in what has arrived.
 
 Because loads only insert and keys hash natural values, an order is written
-once, never changes, and the final warehouse equals a batch load of the
-complete sources when no child arrives later than the horizon.
+once, and the final warehouse equals a batch load of the complete sources.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.functions import columns as C
 from starmart.plans.load import Warehouse, path_exists
 from starmart.schemas import LOAD_SOURCES, SOURCES
 from starmart.sources.raw import ORD, Sources
@@ -35,11 +34,10 @@ class StreamingFactLoad:
     """Bronze copies, checkpoints and the warehouse under one ``root``."""
 
     def __init__(self, spark: SparkSession, inputs: dict[str, str], root: str,
-                 horizon_days: int = 365, max_files_per_trigger: int = 1):
+                 max_files_per_trigger: int = 1):
         self.spark = spark
         self.inputs = inputs
         self.root = root.rstrip("/")
-        self.horizon_days = horizon_days
         self.max_files = max_files_per_trigger
         self.warehouse = Warehouse(spark, f"{self.root}/warehouse")
 
@@ -82,35 +80,21 @@ class StreamingFactLoad:
                 .drop("_file", "_idx", "epoch")
         return Sources(self.spark, overrides=frames)
 
-    def load_complete(self) -> DataFrame:
-        """Append the orders that are past the completeness horizon."""
-        src = self.bronze_sources()
-        newest = src["order_headers"].agg(
-            F.max(C.parse_timestamp("order_purchase_timestamp")).alias("t")).collect()[0].t
-        if newest is None:
-            return self.spark.createDataFrame([], "table_name string, rows_inserted bigint")
-        cutoff = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {self.horizon_days} DAYS")
-        customers = src["shop_customers"].select("customer_id").distinct()
-        products = src["catalog_products"].select("product_id").distinct()
-        paid = src["order_payments"].select("order_id").distinct()
-        reviewed = src["order_reviews"].select("order_id").distinct()
-
-        def complete(enriched: DataFrame) -> DataFrame:
-            return (enriched.filter((F.col("order_datetime") <= cutoff) & F.col("product_id").isNotNull())
-                    .join(customers, "customer_id", "left_semi")
-                    .join(products, "product_id", "left_semi")
-                    .join(paid, "order_id", "left_semi")
-                    .join(reviewed, "order_id", "left_semi"))
-
-        return self.warehouse.load(src, orders=complete)
+    def load_closed(self, closed_before: datetime) -> DataFrame:
+        """Append the orders purchased before ``closed_before`` (wall-clock time), for
+        which every line, payment, review, customer and product has arrived."""
+        limit = F.lit(closed_before.isoformat(sep=" ")).cast("timestamp_ntz")
+        return self.warehouse.load(self.bronze_sources(), orders=lambda enriched: enriched.filter(F.col("order_datetime") < limit))
 
     def drain(self) -> DataFrame:
         """Append every order not yet loaded (the sources are exhausted)."""
         return self.warehouse.load(self.bronze_sources())
 
-    def run(self, final: bool = False) -> DataFrame:
-        """Catch the streams up, then load complete orders (all when
-        ``final``)."""
+    def run(self, final: bool = False, closed_before: datetime | None = None) -> DataFrame | None:
+        """Catch the streams up, then load the orders that are complete: all when
+        ``final``, those purchased before ``closed_before`` if given, else none."""
         for q in self.ingest(available_now=True):
             q.awaitTermination()
-        return self.drain() if final else self.load_complete()
+        if final:
+            return self.drain()
+        return self.load_closed(closed_before) if closed_before else None
