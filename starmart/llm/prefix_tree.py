@@ -160,7 +160,7 @@ def _join(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pa.table({"src": names[pairs[:, 0]], "dst": names[pairs[:, 1]]})
 
     # Few bytes, much work: a stated number of partitions keeps Spark from joining them into one task.
-    return meetings.join(sets, "name").select("task", "name", "component", "n", "grams") \
+    return sets.join(small(meetings), "name").select("task", "name", "component", "n", "grams") \
         .repartition(tasks(sets), "task").groupBy("task").applyInArrow(run, "src long, dst long").checkpoint(eager=True)
 
 
