@@ -507,3 +507,9 @@ def fact_order_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every order line with its share of what the order paid."""
     from starmart.plans import order_lines
     return order_lines.fact_order_line(_src(spark, source_dir))
+
+
+def city_name_master(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """One name for all spellings of a customer city, written as a table."""
+    from starmart.plans import cities
+    return cities.city_name_master(_src(spark, source_dir), path or L.new_folder(spark, "city-names"))
