@@ -30,6 +30,8 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.sizes import most_frequent
+
 #: Words sent to every executor; rarer ones are joined.
 FREQUENT = 80_000
 #: Words counted in memory before they are handed on.
@@ -234,7 +236,7 @@ def score(docs: DataFrame, model_path: str, learn: str = "learn", id_col: str =
                                              ["word", "n", "base", "lattice"])
 
     weighed = counted.mapInArrow(weigh, "word binary, n bigint, base double, lattice double").checkpoint(eager=True)
-    top = weighed.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
+    top = most_frequent(weighed, FREQUENT).collect()
     frequent = spark.sparkContext.broadcast({bytes(r.word): (r.base, r.lattice, r.n > 0) for r in top})
     end = next(iter(weighed.filter("word = X''").collect()), None)
     end_scores = (end.base, end.lattice, 1) if end else (-norm, 0.0, 0)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.ngrams import in_pieces, mix, shingle_sets
-from starmart.llm.sizes import small
+from starmart.llm.sizes import most_frequent, small
 from starmart.operators.crowds import tasks
 from starmart.operators.graph import connected_components
 
@@ -204,8 +204,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     with a NULL id, whose component is NULL.  Rows that repeat an id all stay."""
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     named, known = _named(docs, words), docs.filter("id is not null")
-    common = named.select(F.inline("common")).groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= OFTEN) \
-        .orderBy(F.desc("n"), "gram").limit(COMMON).select("gram").toPandas()["gram"].to_numpy(np.int64)
+    often = named.select(F.inline("common")).groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= OFTEN).checkpoint(eager=True)
+    common = most_frequent(often, COMMON).select("gram").toArrow()["gram"].to_numpy()
     distinct = named.filter("id is not null and n > 0").groupBy("name", "n").agg(F.min("id").alias("first_id")).checkpoint(eager=True)
     listed = _listed(known, common, words, percent)
     shared = listed.groupBy("gram").agg(F.min("name").alias("lo"), F.max("name").alias("hi")).filter("lo < hi") \
