@@ -513,3 +513,10 @@ def city_name_master(spark: SparkSession, source_dir: str, path: str | None = No
     """One name for all spellings of a customer city, written as a table."""
     from starmart.plans import cities
     return cities.city_name_master(_src(spark, source_dir), path or L.new_folder(spark, "city-names"))
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Weekly units per category: the coming weeks written as a table, past ones
+    forecast the same way and returned beside what was sold."""
+    from starmart.plans import forecast
+    return forecast.category_demand_forecast(_src(spark, source_dir), path or L.new_folder(spark, "demand-forecast"))

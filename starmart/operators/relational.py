@@ -30,6 +30,13 @@ def keep_first(df: DataFrame, keys: str | Sequence[str], order: str | Column = O
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
+def first_per_key(df: DataFrame, key: str, order: str = ORD) -> DataFrame:
+    """``keep_first`` for few columns, without ``order``, as an aggregation: Spark then
+    knows that ``key`` is unique and leaves out a left join that adds no column in use."""
+    others = [c for c in df.columns if c not in (key, order)]
+    return df.groupBy(key).agg(F.min(F.struct(order, *others)).alias("_first")).select(key, *[F.col("_first")[c].alias(c) for c in others])
+
+
 def max_per_group(df: DataFrame, key: str | Sequence[str], col: str, alias: str | None = None) -> DataFrame:
     """Highest value of ``col`` per key (partial aggregation before the shuffle)."""
     return df.groupBy(*_keys(key)).agg(F.max(col).alias(alias or col))

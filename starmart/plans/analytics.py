@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
 from starmart.operators.ranking import exact_median, global_positions
-from starmart.operators.relational import keep_first
+from starmart.operators.relational import first_per_key, keep_first
 from starmart.plans import model as M
 from starmart.plans import quality as Q
 from starmart.sources.raw import ORD, Sources
@@ -57,8 +57,7 @@ def persons(src: Sources) -> DataFrame:
 def categories(src: Sources) -> DataFrame:
     """product_id -> category of its first catalogue row ('Not informed'
     for missing)."""
-    first = keep_first(src["catalog_products"].select("product_id", "product_category_name", ORD),
-                       "product_id")
+    first = first_per_key(src["catalog_products"].select("product_id", "product_category_name", ORD), "product_id")
     return first.select("product_id", C.category_label("product_category_name").alias("product_category"))
 
 
@@ -135,8 +134,7 @@ def unsold_products(src: Sources) -> DataFrame:
 def category_translation_gaps(src: Sources) -> DataFrame:
     """Catalogue categories without an English name ('untranslated', with
     their product count) and translation rows no product uses ('unused')."""
-    first = keep_first(src["catalog_products"].select("product_id", "product_category_name", ORD),
-                       "product_id")
+    first = first_per_key(src["catalog_products"].select("product_id", "product_category_name", ORD), "product_id")
     cats = first.filter(F.col("product_category_name").isNotNull()) \
         .groupBy(F.col("product_category_name").alias("category")) \
         .agg(F.count(F.lit(1)).alias("products"))

@@ -72,7 +72,7 @@ def dim_customer_history(src: Sources) -> DataFrame:
     orders = M.first_headers(src["order_headers"].select("order_id", "customer_id", "order_purchase_timestamp", ORD)) \
         .select("order_id", "customer_id", C.parse_timestamp("order_purchase_timestamp").alias("time")).filter("time is not null")
     places = M.first_customers(src["shop_customers"].select(
-        "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state", ORD)).drop(ORD)
+        "customer_id", "customer_unique_id", "customer_zip_code_prefix", "customer_city", "customer_state", ORD))
     bought = orders.join(places, "customer_id").select("customer_unique_id", "time", "order_id", F.col("customer_zip_code_prefix").alias("zip"), "customer_city", "customer_state")
     placed = global_positions(bought, ["customer_unique_id", "time", "order_id"])
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
-from starmart.operators.relational import keep_first, lookup_key
+from starmart.operators.relational import first_per_key, keep_first, lookup_key
 from starmart.schemas import NOT_INFORMED, WAREHOUSE
 from starmart.sources.raw import ORD, Sources
 
@@ -63,13 +63,13 @@ def payment_summary(payments: DataFrame) -> DataFrame:
 
 def first_review_scores(reviews: DataFrame) -> DataFrame:
     """Per order: the score of its first review document, as a number."""
-    first = keep_first(reviews.select("order_id", "review_score", ORD), "order_id")
+    first = first_per_key(reviews.select("order_id", "review_score", ORD), "order_id")
     return first.select("order_id", C.score_number("review_score").alias("review_number"))
 
 
 def first_customers(customers: DataFrame) -> DataFrame:
     """First shop_customers row per customer_id."""
-    return keep_first(customers, "customer_id")
+    return first_per_key(customers, "customer_id")
 
 
 def enriched_orders(src: Sources, strict: bool = True) -> DataFrame:
@@ -97,7 +97,7 @@ def enriched_orders(src: Sources, strict: bool = True) -> DataFrame:
         "order_id", "payment_type", "payment_installments", ORD))
     reviews = first_review_scores(src["order_reviews"])
     customers = first_customers(src["shop_customers"].select(
-        "customer_id", "customer_city", "customer_state", ORD)).drop(ORD)
+        "customer_id", "customer_city", "customer_state", ORD))
 
     def parse(c):
         return C.parse_timestamp_strict(c, "purchase time") if strict else C.parse_timestamp(c)

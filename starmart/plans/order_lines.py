@@ -29,7 +29,7 @@ def fact_order_line(src: Sources) -> DataFrame:
                        ["order_id", "order_item_id"]).drop(ORD)
     paid = Q.distinct_payments(src["order_payments"]).groupBy("order_id").agg(_cents(F.sum("payment_value")).alias("paid"))
     headers = M.first_headers(src["order_headers"].select("order_id", "customer_id", "order_status", "order_purchase_timestamp", ORD)).drop(ORD)
-    places = M.first_customers(src["shop_customers"].select("customer_id", "customer_city", "customer_state", ORD)).drop(ORD)
+    places = M.first_customers(src["shop_customers"].select("customer_id", "customer_city", "customer_state", ORD))
     products = keep_first(src["catalog_products"].select("product_id", "product_category_name", ORD), "product_id") \
         .select("product_id", C.category_label("product_category_name").alias("product_category"))
 

@@ -60,3 +60,13 @@ def test_fact_load_drops_loaded_orders_before_key_lookups(spark, scratch):
     time_lookup = next(i for i, line in enumerate(lines)
                        if "LeftOuter" in line and "order_datetime" in line)
     assert anti > time_lookup
+
+
+@pytest.mark.parametrize("name,unread", [
+    ("sales_by_status", ("shop_customers",)), ("sales_by_period", ("shop_customers",)),
+    ("seller_scorecard", ("shop_customers",)), ("delivery_performance_by_state", ("order_reviews",)),
+    ("freight_ratio_by_state_category", ("order_reviews",))])
+def test_reports_read_only_the_sources_they_use(spark, name, unread):
+    plan = plan_text(getattr(jobs, name)(spark, data_dir("sf0.01")))
+    for source in unread:
+        assert source not in plan
