@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart.llm.sizes import small
 from starmart.operators.crowds import MIX, candidates, shingle_hashes, tasks
@@ -34,10 +35,11 @@ BANDS, ROWS = 9, 4
 BLOCK = 1_000_000  # characters of a crowd that meet another block in one task
 
 
-def _normal(line: Column) -> Column:
-    # Few lines hold white space other than single blanks; only those need the pattern.
-    odd = reduce(or_, [line.contains(c) for c in ("  ", "\t", "\r", "\v", "\f")])
-    return F.lower(F.trim(F.when(odd, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
+def _normal(text: Column) -> Column:
+    """``text`` in lower case, with white space inside lines as single blanks."""
+    # Few texts hold white space other than single blanks; only those need the pattern.
+    odd = reduce(or_, [text.contains(c) for c in ("  ", "\t", "\r", "\v", "\f")])
+    return F.lower(F.when(odd, F.regexp_replace(text, r"[ \t\x0B\f\r]{2,}|[\t\x0B\f\r]", " ")).otherwise(text))
 
 
 def signatures(lines: list[str]) -> np.ndarray:
@@ -52,22 +54,26 @@ def signatures(lines: list[str]) -> np.ndarray:
 
 def _occurrences(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every line that is not blank: its document, place, ``line`` and ``body``."""
-    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(text_col, "\n")).alias("place", "raw"))
-    return lines.select("doc", "place", _normal(F.col("raw")).alias("body")).filter("body <> ''") \
+    lines = docs.select(F.col(id_col).alias("doc"), F.posexplode(F.split(_normal(F.col(text_col)), "\n")).alias("place", "raw"))
+    return lines.select("doc", "place", F.trim("raw").alias("body")).filter("body <> ''") \
         .select("doc", "place", F.xxhash64("body").alias("line"), "body")
 
 
-def _banded(lines: DataFrame) -> DataFrame:
-    """``line`` and the ``key`` of each of its bands."""
+def _signed(lines: DataFrame) -> DataFrame:
+    """``lines`` with the ``keys`` of its bands instead of ``body``; none where a line
+    repeats another of its batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, first = np.unique(batch.column(0).to_numpy(), return_index=True)
-            bodies = batch.column(1).take(pa.array(first))
-            for i in range(0, len(ids), 1000):
-                bands = signatures(bodies.slice(i, 1000).to_pylist())
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(ids[i:i + 1000], BANDS)), pa.array(bands.ravel())], ["line", "key"])
+            first = np.sort(np.unique(batch["line"].to_numpy(), return_index=True)[1])
+            bodies = batch["body"].take(pa.array(first))
+            bands = [signatures(bodies.slice(i, 1000).to_pylist()).ravel() for i in range(0, len(first), 1000)]
+            ends = np.zeros(batch.num_rows + 1, np.int32)
+            ends[first + 1] = BANDS
+            keys = pa.ListArray.from_arrays(pa.array(np.cumsum(ends, dtype=np.int32)), pa.array(np.concatenate(bands or [np.zeros(0, np.int64)])))
+            yield pa.RecordBatch.from_arrays([*[batch[c] for c in others.names], keys], [*others.names, "keys"])
 
-    return lines.select("line", "body").mapInArrow(run, "line bigint, key bigint")
+    others = lines.drop("body").schema
+    return lines.mapInArrow(run, T.StructType(others.fields + [T.StructField("keys", T.ArrayType(T.LongType()))])).checkpoint(eager=True)
 
 
 def _verify(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
@@ -91,15 +97,16 @@ def _verify(pairs: DataFrame, bodies: DataFrame, threshold: float) -> DataFrame:
     return texts.select("line", "lead", "body", "other").repartition(tasks(pairs), "lead", "line").sortWithinPartitions("lead").mapInArrow(run, "line bigint, lead bigint").checkpoint(eager=True)
 
 
-def similar_lines(lines: DataFrame, threshold: float = 0.8) -> DataFrame:
+def similar_lines(lines: DataFrame, threshold: float = 0.8, signed: DataFrame | None = None) -> DataFrame:
     """Verified links ``src``, ``dst`` between the ``line`` numbers of ``lines``
     (``line``, a 64-bit hash of the text, and the text, ``body``; rows may
-    repeat), enough to connect all lines that are alike."""
-    # Most bands belong to one line.  Signatures are cheaper to make twice than to
-    # keep, so the first pass only finds the bands that several lines share.
+    repeat), enough to connect all lines that are alike.  ``signed`` is what
+    ``_signed`` gives for them, if it is at hand."""
+    banded = (_signed(lines.select("line", "body")) if signed is None else signed).select("line", F.explode("keys").alias("key"))
+    # Most bands belong to one line; only those that several lines share go on.
     mark = F.shiftrightunsigned("line", 33).cast("int")
-    shared = _banded(lines).groupBy("key").agg(F.min(mark).alias("lo"), F.max(mark).alias("hi")).filter("lo < hi").select("key")
-    entries = _banded(lines).join(small(shared), "key").distinct().checkpoint(eager=True)
+    shared = banded.groupBy("key").agg(F.min(mark).alias("lo"), F.max(mark).alias("hi")).filter("lo < hi").select("key")
+    entries = banded.join(small(shared), "key").distinct().checkpoint(eager=True)
     ids = entries.select("line").distinct()
     bodies = lines.select("line", "body").join(small(ids), "line").groupBy("line").agg(F.first("body").alias("body")).checkpoint(eager=True)
 
@@ -113,8 +120,9 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_i
     smallest id, then place, of its component.  Lines are compared in lower
     case with runs of white space as one blank; blank lines never repeat."""
     lines = _occurrences(docs.filter(F.col(id_col).isNotNull()), id_col, text_col)
-    joined = connected_components(similar_lines(lines, threshold))
-    placed = lines.select("doc", "place", "line").join(joined, F.col("line") == F.col("node"), "left") \
+    signed = _signed(lines)
+    joined = connected_components(similar_lines(lines, threshold, signed))
+    placed = signed.select("doc", "place", "line").join(joined, F.col("line") == F.col("node"), "left") \
         .select("doc", "place", F.coalesce("component", "line").alias("component")).checkpoint(eager=True)
     first = placed.groupBy("component").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     again = placed.join(first, "component").filter((F.col("doc") != F.col("first.doc")) | (F.col("place") != F.col("first.place")))
@@ -129,9 +137,12 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, id_col: str = "
     with a NULL id are passed on as they are.  Rows that repeat an id are taken
     for the same document."""
     docs = docs.drop("lines_removed")
-    places = repeated_lines(docs, threshold, id_col, text_col).withColumnRenamed(id_col, "repeats_in")
-    kept = F.filter(F.split(text_col, "\n"), lambda _, i: ~F.array_contains("places", i))
-    text = F.when(F.col("places").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    joined = docs.join(small(places), F.col(id_col) == F.col("repeats_in"), "left")
+    free = "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name, so it clashes with none
+    repeats = repeated_lines(docs, threshold, id_col, text_col).toDF(free, f"{free}_")
+    # The lines are split before the join and found by place after it, in time proportional to their number.
+    parts, places = F.col(text_col), F.col(f"{free}_")
+    kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), places), lambda i: F.get(parts, i))
+    text = F.array_join(F.when(places.isNull(), parts).otherwise(kept), "\n")
+    joined = docs.withColumn(text_col, F.split(text_col, "\n")).join(small(repeats), F.col(id_col) == F.col(free), "left")
     return joined.select(*[text.alias(c) if c == text_col else F.col(c) for c in docs.columns],
-                         F.coalesce(F.size("places"), F.lit(0)).alias("lines_removed"))
+                         F.when(places.isNull(), 0).otherwise(F.size(places)).alias("lines_removed"))

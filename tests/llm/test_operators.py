@@ -141,6 +141,12 @@ def test_lines_that_differ_in_inner_white_space_repeat(spark):
     assert got == {0: line, 1: "", 2: "", 3: rows[3][1]}
 
 
+def test_a_very_long_text_of_one_repeated_line_is_cut_once(spark):
+    text = "\n".join(["the same line over and over"] * 100_000)
+    got = lines.drop_repeated_lines(spark.createDataFrame([(1, text, "a", "b")], "doc_id long, text string, places string, component string")).first()
+    assert (got.text, got.places, got.component, got.lines_removed) == ("the same line over and over", "a", "b", 99_999)
+
+
 def test_crowds_around_one_passage_link_as_brute_force_does(spark, monkeypatch):
     """Lines that share most of their text, compared in many small blocks."""
     monkeypatch.setattr(lines, "BLOCK", 10_000)
