@@ -1,6 +1,7 @@
 """The text operators on small made-up tables with odd rows, against
 brute-force versions, exact round trips and held-out accuracy."""
 
+import collections
 import hashlib
 import os
 import random
@@ -102,6 +103,26 @@ def test_a_phrase_that_goes_on_differently_everywhere_is_split(spark, monkeypatc
     assert {r.doc_id: bytes(r.kept) for r in suffixes.removed_spans(df).collect()} == without_passages(made)
 
 
+def test_names_shared_by_batches_are_found_in_one_pass(monkeypatch):
+    """The same names take no more work if 60 times as many batches hold them."""
+    rng = np.random.default_rng(5)
+
+    def passes(batches, each):
+        held = [np.sort(rng.integers(0, 400_000, each).astype(np.uint64)) for _ in range(batches)]
+        sizes, find = [], np.unique
+        monkeypatch.setattr(np, "unique", lambda x, *a, **b: sizes.append(len(x)) or find(x, *a, **b))
+        monkeypatch.setattr(np, "intersect1d", None)
+        names, overfull = suffixes._shared(held, [held[0][:1]] * batches, [np.full(1, 10**6, np.int32)] * batches)
+        monkeypatch.undo()
+        count = collections.Counter(np.concatenate(held).tolist())
+        assert [x.tolist() for x in names] == [sorted({n for n in x.tolist() if count[n] > 1}) for x in held]
+        first = int(held[0][0])
+        assert [x.tolist() for x in overfull] == [[first] if count[first] > 1 and first in x else [] for x in held]
+        return sum(sizes)
+
+    assert passes(600, 200) == passes(10, 12_000)
+
+
 def test_simhash_groups_are_those_within_two_bits(docs, empty, texts):
     rows = simhash.near_duplicates(docs.unionByName(docs.limit(3)), max_distance=2).collect()
     fp = {r.doc_id: r.fp & (2**64 - 1) for r in rows}
