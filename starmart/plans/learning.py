@@ -34,6 +34,7 @@ NUMERIC = ("product_price", "freight_value", "number_of_items", "installments",
            "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
            "product_photos_qty", "product_description_length", "purchase_month", "purchase_weekday",
            "purchase_hour", "promised_days", "freight_ratio")
+ROWS_PER_PART = 100_000
 
 
 def order_features(src: Sources) -> DataFrame:
@@ -45,10 +46,11 @@ def order_features(src: Sources) -> DataFrame:
     d = A.first_header_details(src)
     first = src["catalog_products"].select(
         "product_id", "product_weight_g", "product_length_cm", "product_height_cm", "product_width_cm",
-        "product_photos_qty", "product_description_length", ORD)
-    first = keep_first(first, "product_id").drop(ORD)
-    cats = A.categories(src)
-    j = o.join(d, "order_id").join(first, "product_id", "left").join(cats, "product_id", "left")
+        "product_photos_qty", "product_description_length", "product_category_name", ORD)
+    first = keep_first(first, "product_id").drop(ORD) \
+        .withColumn("product_category", C.category_label("product_category_name"))
+    # One join by product, so that Spark can split the orders of a best-seller.
+    j = o.join(d, "order_id").join(first, "product_id", "left")
     t = F.col("purchase_time")
     return j.select(
         "order_id", "score", "order_status", "purchase_time", "delivered_at", "estimated_at",
@@ -61,6 +63,14 @@ def order_features(src: Sources) -> DataFrame:
         (F.col("freight_value") / F.nullif(F.col("product_price"), F.lit(0))).cast("double").alias("freight_ratio"))
 
 
+def stored_examples(df: DataFrame, orders: int) -> DataFrame:
+    """``df`` (at most one row per order) computed once, in parts of at most some
+    ``ROWS_PER_PART`` rows: training reads the examples hundreds of times, a part
+    in one task."""
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, orders // ROWS_PER_PART + 1)
+    return df.repartition(parts, "order_id").sortWithinPartitions("order_id").checkpoint(eager=True)
+
+
 def fill_missing(df: DataFrame, numeric: tuple[str, ...]) -> DataFrame:
     """Missing numeric features as -1 (a value the trees can split off)."""
     return df.select(*[F.coalesce(F.col(c), F.lit(-1.0)).alias(c) if c in numeric else F.col(c)
@@ -95,7 +105,7 @@ def review_score_classifier(src: Sources, model_dir: str) -> DataFrame:
         .withColumn("undelivered", F.col("delivered_at").isNull().cast("double")) \
         .withColumn("is_delivered", (F.col("order_status") == "delivered").cast("double"))
     numeric = NUMERIC + ("delay_days", "undelivered", "is_delivered")
-    train, test = _split(fill_missing(f, numeric))
+    train, test = _split(stored_examples(fill_missing(f, numeric), src["order_headers"].count()))
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=5, seed=7)
     scored = _fit_save_score(Pipeline(stages=[*_feature_stages(numeric), gbt]), train, test, model_dir)
     return scored.select("order_id", F.col("label").cast("int").alias("label"),
