@@ -117,7 +117,7 @@ def delivered_examples(src: Sources) -> DataFrame:
                                    & F.col("estimated_at").isNotNull() & F.col("purchase_time").isNotNull())
     f = f.withColumn("late", (F.to_date("delivered_at") > F.to_date("estimated_at")).cast("double")) \
         .withColumn("actual_days", C.days_between("delivered_at", "purchase_time"))
-    return fill_missing(f, NUMERIC)
+    return stored_examples(fill_missing(f, NUMERIC), src["order_headers"].count())
 
 
 def late_delivery_classifier(src: Sources, model_dir: str) -> DataFrame:
