@@ -55,3 +55,12 @@ def test_segments_are_a_fixed_point(spark):
     for s, xs in members.items():
         mean = tuple(sum(v[j] for v in xs) / len(xs) for j in range(3))
         assert math.dist(mean, centers[s]) < 1e-6
+
+
+def test_examples_are_stored_in_parts_of_bounded_size(spark, monkeypatch):
+    """However many examples share a product, no task reads a large share of them."""
+    monkeypatch.setattr(learning, "ROWS_PER_PART", 100)
+    examples = learning.delivered_examples(Sources(spark, data_dir("sf0.01")))
+    sizes = [r["count"] for r in examples.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == examples.select("order_id").distinct().count()
+    assert max(sizes) <= 200
