@@ -22,10 +22,11 @@ AUDITED = ("order_status", "payment_method", "customer_city", "product_category"
            "installments", "number_of_items", "payment_value")
 
 
-def current_values(src: Sources) -> DataFrame:
+def current_values(src: Sources, enriched: DataFrame | None = None) -> DataFrame:
     """What a load of the current sources would give each order, in natural
-    values, keyed by the canonical order id."""
-    e = M.enriched_orders(src, strict=False)
+    values, keyed by the canonical order id; ``enriched`` gives the sources'
+    enriched orders if they are stored already."""
+    e = M.enriched_orders(src, strict=False) if enriched is None else enriched
     p = M.dim_product(src["catalog_products"], strict=False)
     e = e.withColumn("_pid", C.canonical_uuid("product_id"))
     j = e.join(p, e._pid == p.product_id, "left")
@@ -41,11 +42,11 @@ def _text(c: str) -> F.Column:
     return F.col(c).cast("string")
 
 
-def stale_fact_audit(loaded: DataFrame, src: Sources) -> DataFrame:
+def stale_fact_audit(loaded: DataFrame, src: Sources, enriched: DataFrame | None = None) -> DataFrame:
     """One row per (order_id, column_name) whose loaded value differs,
     NULL-safe, from the current one; values as text (money with two
     decimals)."""
-    cur = current_values(src)
+    cur = current_values(src, enriched)
     l_cols = [F.col(c).alias(f"l_{c}") for c in AUDITED]
     c_cols = [F.col(c).alias(f"c_{c}") for c in AUDITED]
     j = loaded.select("order_id", *l_cols).join(cur.select("order_id", *c_cols), "order_id")

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.plans import model as M
-from starmart.plans.audit import stale_fact_audit
-from starmart.plans.load import Warehouse
+from starmart.plans.audit import AUDITED, stale_fact_audit
+from starmart.plans.load import CODEC, Warehouse, delete_path
 from starmart.schemas import PRIMARY_KEY
+from starmart.session import require_ansi
 from starmart.sources.raw import Sources
 
 
@@ -41,13 +42,24 @@ def repair(wh: Warehouse, src: Sources) -> DataFrame:
     New orders and members are loaded first.  Orders that the sources no longer hold
     stay as they are, and so do those that are not stale.  A second repair finds
     nothing and writes nothing."""
-    wh.load(src)
-    path = f"{wh.root}/repairs/{uuid.uuid4().hex[:12]}"
-    stale_fact_audit(wh.resolved_fact(), src).write.parquet(path)
+    require_ansi(wh.spark)
+    name = uuid.uuid4().hex[:12]
+    path, stage = f"{wh.root}/repairs/{name}", f"{wh.root}/_stage/repair-{name}"
+    try:
+        # The load, the audit and the new versions all read the orders of the sources.
+        M.enriched_orders(src).write.option("compression", CODEC).parquet(stage)
+        return _repair(wh, src, wh.spark.read.parquet(stage), path)
+    finally:
+        delete_path(wh.spark, stage)
+
+
+def _repair(wh: Warehouse, src: Sources, enriched: DataFrame, path: str) -> DataFrame:
+    wh.load(src, enriched=enriched)
+    stale_fact_audit(wh.resolved_fact("order_id", *AUDITED), src, enriched).write.parquet(path)
     corrected = wh.spark.read.parquet(path)
     if corrected.isEmpty():
         return corrected
-    current = M.warehouse_tables(src)
+    current = M.warehouse_tables(src, enriched=enriched)
     for table in ("dim_customer", "dim_product"):
         _correct_members(wh, table, current[table])
     ids, fact = corrected.select("order_id").distinct(), wh.table("fact_order")

@@ -8,10 +8,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import load, repair, reports, summaries
+from starmart.plans import load, model, repair, reports, summaries
 from starmart.plans.audit import stale_fact_audit
 from starmart.schemas import LOAD_SOURCES, SOURCES
-from starmart.sources.raw import Sources
+from starmart.sources.raw import Sources, with_row_number
 from starmart.streaming.fact_load import StreamingFactLoad
 from tests.compare import rows
 
@@ -115,3 +115,36 @@ def test_an_interrupted_refresh_is_done_again(spark, scratch):
     os.remove(f"{scratch}/wh/sales_summaries/{batch}/_SUCCESS")
     assert summaries.refresh(wh) > 0
     check_summaries(wh)
+
+
+def exchanged(df):
+    """Operators of the plan that move rows between tasks by a hash of their values."""
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_row_numbers_move_no_row(spark, scratch):
+    deliver(spark, scratch, ALL, 1)
+    deliver(spark, scratch, {"order_lines": LINES}, 2)
+    numbered = with_row_number(Sources(spark, scratch)["order_lines"])
+    assert exchanged(numbered) == 1  # the counts per file
+    assert [r.row_number for r in numbered.orderBy("_ord").collect()] == list(range(1, 11))
+
+
+def test_a_repair_reduces_the_sources_once(spark, scratch, monkeypatch):
+    deliver(spark, scratch, ALL, 1)
+    wh = load.Warehouse(spark, f"{scratch}/wh")
+    wh.load(Sources(spark, scratch))
+    deliver(spark, scratch, LATE, 2)
+    calls, reduce = [], model.enriched_orders
+    monkeypatch.setattr(model, "enriched_orders", lambda *a, **b: calls.append(a) or reduce(*a, **b))
+    assert repair.repair(wh, Sources(spark, scratch)).count() == 4
+    assert len(calls) == 1
+
+
+def test_only_dimensions_in_use_are_joined(spark, scratch):
+    deliver(spark, scratch, ALL, 1)
+    wh = load.Warehouse(spark, f"{scratch}/wh")
+    wh.load(Sources(spark, scratch))
+    some = wh.resolved_fact("order_id", "order_status", "score")
+    assert rows(some) == rows(wh.resolved_fact().select(some.columns))
+    assert "dim_time" not in some._jdf.queryExecution().optimizedPlan().toString() and len(some.inputFiles()) < len(wh.resolved_fact().inputFiles())
