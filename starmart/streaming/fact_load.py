@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.load import Warehouse, path_exists
+from starmart.plans.load import CODEC, Warehouse, path_exists
 from starmart.schemas import LOAD_SOURCES, SOURCES
 from starmart.sources.raw import ORD, Sources
 from starmart.streaming.streams import _trigger, read_stream
@@ -55,7 +55,7 @@ class StreamingFactLoad:
             target = self._bronze(name)
 
             def write_epoch(batch: DataFrame, epoch_id: int, target: str = target) -> None:
-                batch.write.mode("overwrite").parquet(f"{target}/epoch={epoch_id}")
+                batch.write.mode("overwrite").option("compression", CODEC).parquet(f"{target}/epoch={epoch_id}")
 
             queries.append(s.writeStream.foreachBatch(write_epoch)
                            .option("checkpointLocation", f"{self.root}/checkpoints/{name}")
