@@ -161,6 +161,15 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
         [(i, len(s), c) for i, (s, c) in enumerate(zip(sets, components(sets, 85)))]
 
 
+def test_sets_do_not_meet_under_crowded_keys_they_can_do_without(spark):
+    """Of 400 n-grams, sets alike share more than 17 of those listed.  Here all sets
+    share 17, and sets 0 and 1 another one."""
+    crowded = [(name, gram, 30, 5) for name in range(30) for gram in range(17)]
+    hits = spark.createDataFrame([*crowded, (0, 99, 2, 6), (1, 99, 2, 6), (0, 99, 2, 6)], "name long, gram long, crowd long, key long")
+    distinct = spark.createDataFrame([(name, 400, name) for name in range(30)], "name long, n long, first_id long")
+    assert sorted(map(tuple, prefix_tree._keys(hits, distinct, 85).select("key", "name").collect())) == [(6, 0), (6, 1)]
+
+
 def test_near_duplicates_keep_repeated_ids_and_null_ids(spark):
     rows = [(7, "a b c d e", None, None), (7, "a b c d e", None, None), (None, "a b c d e", None, None), (5, "A b\tc d  e", None, None), (9, None, None, None)]
     found = prefix_tree.near_duplicates(frame(spark, rows))
