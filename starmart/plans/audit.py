@@ -11,11 +11,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions import columns as C
 from starmart.plans import model as M
+from starmart.plans.load import CODEC, Warehouse
 from starmart.sources.raw import Sources
 
 AUDITED = ("order_status", "payment_method", "customer_city", "product_category", "score",
@@ -24,14 +27,14 @@ AUDITED = ("order_status", "payment_method", "customer_city", "product_category"
 
 def current_values(src: Sources, enriched: DataFrame | None = None) -> DataFrame:
     """What a load of the current sources would give each order, in natural
-    values, keyed by the canonical order id; ``enriched`` gives the sources'
+    values, keyed by the canonical order id, packed; ``enriched`` gives the sources'
     enriched orders if they are stored already."""
     e = M.enriched_orders(src, strict=False) if enriched is None else enriched
-    p = M.dim_product(src["catalog_products"], strict=False)
-    e = e.withColumn("_pid", C.canonical_uuid("product_id"))
+    p = M.dim_product(src["catalog_products"], strict=False).withColumn("product_id", C.packed_uuid("product_id"))
+    e = e.withColumns({"_pid": C.packed_uuid(C.canonical_uuid("product_id")), "order_id": C.packed_uuid(C.canonical_uuid("order_id"))})
     j = e.join(p, e._pid == p.product_id, "left")
     return j.select(
-        C.canonical_uuid("order_id").alias("order_id"), "order_status", "payment_method",
+        "order_id", "order_status", "payment_method",
         "customer_city", "product_category", "score",
         F.col("installments").cast("smallint").alias("installments"),
         F.col("number_of_items").cast("smallint").alias("number_of_items"),
@@ -49,16 +52,27 @@ def stale_fact_audit(loaded: DataFrame, src: Sources, enriched: DataFrame | None
     cur = current_values(src, enriched)
     l_cols = [F.col(c).alias(f"l_{c}") for c in AUDITED]
     c_cols = [F.col(c).alias(f"c_{c}") for c in AUDITED]
-    j = loaded.select("order_id", *l_cols).join(cur.select("order_id", *c_cols), "order_id")
+    j = loaded.select(C.packed_id("order_id").alias("order_id"), *l_cols).join(cur.select("order_id", *c_cols), "order_id")
     diffs = F.array(*[
         F.when(~F.col(f"l_{c}").eqNullSafe(F.col(f"c_{c}")),
                F.struct(F.lit(c).alias("column_name"), _text(f"l_{c}").alias("loaded_value"),
                         _text(f"c_{c}").alias("current_value")))
         for c in AUDITED])
-    return j.select("order_id", F.explode(F.filter(diffs, lambda x: x.isNotNull())).alias("d")) \
+    return j.select(C.unpacked_id("order_id").alias("order_id"), F.explode(F.filter(diffs, lambda x: x.isNotNull())).alias("d")) \
         .select("order_id", "d.column_name", "d.loaded_value", "d.current_value")
 
 
+def load_and_audit(wh: Warehouse, src: Sources) -> DataFrame:
+    """Load the sources, then list what ``stale_fact_audit`` finds.  Both read the
+    sources' enriched orders, which are built once and stay in the warehouse's
+    folder for as long as the result is read."""
+    path = f"{wh.root}/audits/{uuid.uuid4().hex[:12]}"
+    M.enriched_orders(src).write.option("compression", CODEC).parquet(path)
+    enriched = wh.spark.read.parquet(path)
+    wh.load(src, enriched=enriched)
+    return stale_fact_audit(wh.resolved_fact("order_id", *AUDITED), src, enriched)
+
+
 def export_fact_by_month(resolved: DataFrame, folder: str) -> None:
     """Write the resolved fact partitioned by order_year and order_month of
     its purchase time (NULL time in one NULL partition).  Dynamic partition

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import load, model, repair, reports, summaries
-from starmart.plans.audit import stale_fact_audit
+from starmart.functions import columns
+from starmart.plans.audit import load_and_audit, stale_fact_audit
 from starmart.schemas import LOAD_SOURCES, SOURCES
 from starmart.sources.raw import Sources, with_row_number
 from starmart.streaming.fact_load import StreamingFactLoad
@@ -84,6 +85,30 @@ def test_repair_corrects_stale_orders_once(spark, scratch):
     check_summaries(wh)
 
 
+def test_a_load_and_its_audit_build_the_orders_once(spark, scratch, monkeypatch):
+    deliver(spark, scratch, ALL, 1)
+    wh = load.Warehouse(spark, f"{scratch}/wh")
+    wh.load(Sources(spark, scratch))
+    deliver(spark, scratch, LATE, 2)
+    built, build = [], model.enriched_orders
+    monkeypatch.setattr(model, "enriched_orders", lambda *args, **options: built.append(1) or build(*args, **options))
+    found = {(r.order_id, r.column_name, r.loaded_value, r.current_value) for r in load_and_audit(wh, Sources(spark, scratch)).collect()}
+    ids = {i: f"00000000-0000-0000-0000-{i:012x}" for i in (1, 2, 5)}
+    assert found == {(ids[1], "number_of_items", "1", "4"), (ids[1], "payment_value", "2.00", "8.00"),
+                     (ids[2], "payment_method", "boleto", "boleto, voucher"), (ids[5], "score", "-1", "1")}
+    assert len(built) == 1
+
+
+def test_packed_ids_are_small_and_keep_every_text(spark):
+    plain = "0123456789abcdef" * 2
+    uuid = "01234567-89ab-cdef-0123-456789abcdef"
+    texts = [plain, uuid, plain.upper(), uuid + "\n", plain + "\n", "", "x", "\0" * 16, "\0" * 17, "é" * 8, None]
+    found = spark.createDataFrame([(t,) for t in texts], "id string").select(
+        "id", columns.packed_id("id").alias("packed")).select("id", "packed", columns.unpacked_id("packed").alias("again")).collect()
+    assert [r.again for r in found] == texts and len({None if r.packed is None else bytes(r.packed) for r in found}) == len(texts)
+    assert [len(r.packed) for r in found[:2]] == [17, 16]
+
+
 def check_summaries(wh):
     found = summaries.sales_summaries(wh).collect()
     assert len(found) == len({(r.summary, r.group_1, r.group_2) for r in found})
